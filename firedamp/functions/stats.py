@@ -34,12 +34,14 @@ def melt(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str =
     ).select(*ids, f"_m.{name}", f"_m.{value}")
 
 
-def exact_quantiles(long_df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles of ``value`` per ``keys``, interpolating between ranks.
-
-    The quantile at q sits at position q·(n − 1) of the ascending non-null values
-    (counting from 0), linearly interpolated between its two neighbouring ranks,
-    as NumPy's and DuckDB's default. Returns (keys..., prob, quantile).
+def ranked_values(long_df: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct values per key with their multiplicity and rank range, without a global sort.
+
+    Returns ``(ranked, blocks)``. ``ranked`` holds (keys..., value, _c, _pid, _start, _end)
+    where ``_start`` and ``_end`` bound the value's ranks inside its range block;
+    ``blocks`` holds (_pid, keys..., _tot, _off, _n): each block's size, its first
+    rank within the key, and the key's non-null count. A value's ranks within its
+    key are therefore ``_off + _start`` to ``_off + _end - 1``, counting from 0.
     """
     keys = list(keys)
     counts = (
@@ -58,6 +60,18 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], value: str, probs:
         .withColumn("_off", F.coalesce(F.col("_off"), F.lit(0)))
         .withColumn("_n", F.sum("_tot").over(by_key))
     )
+    return ranged, blocks
+
+
+def exact_quantiles(long_df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``keys``, interpolating between ranks.
+
+    The quantile at q sits at position q·(n − 1) of the ascending non-null values
+    (counting from 0), linearly interpolated between its two neighbouring ranks,
+    as NumPy's and DuckDB's default. Returns (keys..., prob, quantile).
+    """
+    keys = list(keys)
+    ranged, blocks = ranked_values(long_df, keys, value)
     prob_rows = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob")
     targets = blocks.select("_pid", *keys, "_tot", "_off", "_n", prob_rows)
     targets = targets.withColumn("_pos", F.col("prob") * (F.col("_n") - 1))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firedamp.operators import forecast, profile, series
+from firedamp.functions.rules import round_half_up
+from firedamp.operators import forecast, health, models, profile, seasonal, series
 from firedamp.plans.profiling import readings
-from firedamp.session import read_table
+from firedamp.schema import PPM_PER_PERCENT
+from firedamp.session import read_table, workspace
 from firedamp.sources.requests import distinct_orders
 
 
@@ -51,3 +53,106 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per order with outcome, horizon and trend."""
     rd = readings(spark, data_dir)
     return forecast.forecast_summary(origins(spark, data_dir), series.historical_trend(rd), series.recent_trend(rd))
+
+
+# ---------------------------------------------------------------- model forecasts
+
+
+def _write(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a forecast table into the workspace and return it as written."""
+    path = f"{workspace(spark, data_dir)}/forecasts/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _anchored(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    return forecast.project_anchored(origins(spark, data_dir)).where(F.col("model") == model)
+
+
+STEP_COLUMNS = ["order_id", "sensor_id", "step", "step_ts", "temperature", "humidity", "calibration_hours", "battery"]
+
+
+def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly gas forecast of every linear order, written to the workspace."""
+    from firedamp.plans.modeling import current_model
+
+    rd = readings(spark, data_dir)
+    env = profile.training_envelope(rd)
+    trend = series.historical_trend(rd).select("sensor_id", F.col("trend").alias("_trend"))
+    proj = _anchored(spark, data_dir, "linear").join(trend, on="sensor_id", how="left")
+    scored = models.predict(current_model(spark, data_dir, "linear"), proj)
+    gas = forecast.adjust_gas(F.col("_pred"), "linear", F.coalesce(F.col("_trend"), F.lit(0.0)))
+    out = forecast.forecast_reliability(scored.withColumn("gas_percent", gas), env, forecast.ADJUSTMENTS["linear"]["decay"])
+    return _write(spark, data_dir, "linear", out.select(*STEP_COLUMNS, "gas_percent", "reliability"))
+
+
+def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly gas forecast with the trees' interval for every forest order."""
+    from firedamp.plans.modeling import store_for
+
+    rd = readings(spark, data_dir)
+    env = profile.training_envelope(rd)
+    store = store_for(spark, data_dir)
+    model = models.load_or_train(store, "forest", rd)
+    trend = series.historical_trend(rd).select("sensor_id", F.col("trend").alias("_trend"))
+    proj = _anchored(spark, data_dir, "forest").join(trend, on="sensor_id", how="left")
+    scored = models.forest_spread(model, store, proj)
+    gas = forecast.adjust_gas(F.col("_pred"), "forest", F.coalesce(F.col("_trend"), F.lit(0.0)))
+    out = scored.withColumn("gas_percent", gas)
+    interval = F.lit(1.96) * F.col("_tree_sd") / F.lit(PPM_PER_PERCENT)
+    lo, hi = forecast.INTERVAL_CLAMP
+    out = out.withColumn("_iv", interval).withColumns({
+        "interval": F.round(F.col("_iv"), 3),
+        "lower": F.round(F.greatest(F.lit(lo), F.col("gas_percent") - F.col("_iv")), 3),
+        "upper": F.round(F.least(F.lit(hi), F.col("gas_percent") + F.col("_iv")), 3),
+    })
+    out = forecast.forecast_reliability(out, env, forecast.ADJUSTMENTS["forest"]["decay"])
+    return _write(spark, data_dir, "forest",
+                  out.select(*STEP_COLUMNS, "gas_percent", "interval", "lower", "upper", "reliability"))
+
+
+def forecast_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly gas forecast of every boosted order with the sensor's recent trend."""
+    from firedamp.plans.modeling import current_model
+
+    rd = readings(spark, data_dir)
+    env = profile.training_envelope(rd)
+    trend = series.recent_trend(rd).select("sensor_id", F.col("trend").alias("_trend"))
+    proj = _anchored(spark, data_dir, "boosted").join(trend, on="sensor_id", how="left")
+    scored = models.predict(current_model(spark, data_dir, "boosted"), proj)
+    gas = forecast.adjust_gas(F.col("_pred"), "boosted", F.coalesce(F.col("_trend"), F.lit(0.0)))
+    out = forecast.forecast_reliability(scored.withColumn("gas_percent", gas), env,
+                                        forecast.ADJUSTMENTS["boosted"]["decay"])
+    return _write(spark, data_dir, "boosted", out.select(*STEP_COLUMNS, "gas_percent", "reliability"))
+
+
+def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly gas forecast with the model's interval for every seasonal order."""
+    from firedamp.plans.modeling import current_model
+
+    rd = readings(spark, data_dir)
+    env = profile.training_envelope(rd)
+    m = current_model(spark, data_dir, "seasonal")
+    p = seasonal.SeasonalParams.from_dict(m.facts["params"])
+    half = seasonal.interval_ppm(p) / PPM_PER_PERCENT
+    proj = forecast.project_recursive(origins(spark, data_dir))
+    scored = seasonal.add_prediction(proj, "step_ts", p, "_v")
+    value = F.col("_v") / F.lit(PPM_PER_PERCENT)
+    lo, hi = forecast.ADJUSTMENTS["seasonal"]["clamp"]
+    out = scored.withColumns({
+        "_value": value,
+        "gas_percent": F.round(F.greatest(F.lit(lo), F.least(F.lit(hi), value)), 5),
+        "lower": F.round(value - F.lit(half), 3),
+        "upper": F.round(value + F.lit(half), 3),
+        "width_percent": F.when(value == 0, F.lit(0.0)).otherwise(F.lit(100.0 * 2 * half) / value),
+    })
+    out = health.with_reliability(out, env)
+    penalty = F.when(F.col("width_percent") > 30, F.lit(25)).when(F.col("width_percent") > 15, F.lit(10)).otherwise(
+        F.lit(0))
+    base = F.greatest(F.lit(0), F.lit(100) - F.col("temperature_penalty") - F.col("battery_penalty")
+                      - F.col("calibration_penalty") - penalty)
+    decay = F.least(F.lit(100.0), F.lit(forecast.ADJUSTMENTS["seasonal"]["decay"]) * F.col("step").cast("double")
+                    / F.col("steps").cast("double"))
+    out = out.withColumn("reliability", round_half_up(F.greatest(F.lit(0.0), base.cast("double") - decay), 1))
+    return _write(spark, data_dir, "seasonal",
+                  out.select(*STEP_COLUMNS, "gas_percent", "lower", "upper", "reliability"))
