@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from firedamp.operators import features, quality, seasonal
 from firedamp.operators.store import ModelStore, StoredModel
 from firedamp.schema import LABEL, MODEL_ORDER, PPM_PER_PERCENT, PREDICTORS
+from firedamp.session import checkpoint_lineage
 
 # Ensemble settings: 100 trees of depth 10 with 2 rows per leaf, all predictors tried at
 # every split; 200 boosting rounds of depth 5 at learning rate 0.01 with 3 rows per leaf
@@ -102,7 +103,8 @@ def _test_metrics(scored_test: DataFrame) -> dict[str, float | None]:
 def fit_linear(readings: DataFrame) -> tuple[dict[str, Any], Any]:
     """Least squares of gas on standardised predictors over cleaned training rows."""
     cleaned, _ = features.prepare_training(readings)
-    cleaned = cleaned.persist()
+    # cleaning runs several exact-quantile passes; materialise it once in the shared folder
+    cleaned = checkpoint_lineage(cleaned)
     try:
         stats = features.scaler_stats(cleaned).first().asDict()
         means = {c: stats[f"{c}_mean"] for c in PREDICTORS}

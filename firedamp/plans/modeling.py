@@ -197,7 +197,13 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = spark.createDataFrame(
         [(n, (loaded[n].facts.get("train_rows") if loaded.get(n) else None), errors.get(n)) for n in MODEL_ORDER],
         "model string, train_rows bigint, error string")
-    return evaluate.model_comparison(scored, test, facts, times)
+    # the predictions feed three aggregates; keep them while the four-row report is built
+    scored = scored.persist()
+    try:
+        rows = evaluate.model_comparison(scored, test, facts, times).collect()
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(rows, evaluate.COMPARISON_SCHEMA)
 
 
 def comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
