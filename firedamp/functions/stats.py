@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firedamp.session import checkpoint_lineage
+
 
 def pearson(a: Column, b: Column) -> Column:
     """Pearson r over rows where both are non-null; null for n < 2 or a zero variance."""
@@ -52,6 +54,10 @@ def ranked_values(long_df: DataFrame, keys: Sequence[str], value: str) -> tuple[
     ranged = counts.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
     block = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_end", F.sum("_c").over(block)).withColumn("_start", F.col("_end") - F.col("_c"))
+    # Range bounds come from a sample, so two plans of this frame could number blocks
+    # differently. Materialise it once (a reliable checkpoint of the distinct-value
+    # counts, far smaller than the data) so block sizes and block contents agree.
+    ranged = checkpoint_lineage(ranged)
 
     blocks = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_tot"))
     by_key = Window.partitionBy(*keys)

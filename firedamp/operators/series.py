@@ -3,10 +3,11 @@
 A sensor's series is its rows with a timestamp, ordered by ``ts``, then
 ``reading_id``, then ``batch_id``. A plain ``Window.partitionBy("sensor_id")``
 would sort a hot sensor's whole history in one task, so ordered scans here
-run in blocks instead: the rows are range partitioned on (sensor, order),
-which splits a long series into balanced contiguous blocks; each block is
-scanned on its own, and a small per-block summary carries values across
-block edges.
+run in blocks instead: each sensor's time span is cut into equal-width time
+blocks sized so a block holds about ``rows_per_block`` rows of that sensor.
+Blocks are a pure function of the data, so every plan that uses them
+agrees; each block is scanned on its own, and a small per-block summary
+carries values across block edges.
 """
 
 from __future__ import annotations
@@ -16,32 +17,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firedamp.operators.common import attach
 from firedamp.schema import LABEL, SERIES_ORDER
 
 BY = ["sensor_id"]
+ROWS_PER_BLOCK = 1_000_000
 
 
 def _order(descending: bool) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c).asc() for c in SERIES_ORDER]
 
 
-def blocks(series: DataFrame, by: Sequence[str] = BY, descending: bool = False) -> DataFrame:
-    """Range partition rows on (group, series order) and tag each with its block number.
+def _micros(ts: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
-    Blocks are contiguous stretches of the global order, so block numbers order
-    the stretches within a group.
+
+def blocks(series: DataFrame, by: Sequence[str] = BY, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Tag each timestamped row with ``_blk``, its time block within its group.
+
+    A group of n rows spanning [t0, t1] gets ceil(n / rows_per_block) blocks of
+    equal width; block numbers increase with time.
     """
-    return series.repartitionByRange(*[F.col(c) for c in by], *_order(descending)).withColumn(
-        "_blk", F.spark_partition_id()
-    )
+    by = list(by)
+    us = _micros(F.col("ts"))
+    stats = series.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
+    n_blocks = F.ceil(F.col("_n") / F.lit(float(rows_per_block)))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_blocks)).cast("long")
+    stats = stats.select(*by, "_t0", width.alias("_w"))
+    tagged = attach(series, stats, by)
+    return tagged.withColumn("_blk", F.floor((us - F.col("_t0")) / F.col("_w")).cast("long")).drop("_t0", "_w")
 
 
-def _fill(readings: DataFrame, columns: Sequence[str], by: Sequence[str], descending: bool) -> DataFrame:
+def _fill(readings: DataFrame, columns: Sequence[str], by: Sequence[str], descending: bool,
+          rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     by = list(by)
     cols = readings.columns
     timed = readings.where(F.col("ts").isNotNull())
     untimed = readings.where(F.col("ts").isNull())
-    b = blocks(timed, by, descending)
+    b = blocks(timed, by, rows_per_block)
     in_block = Window.partitionBy("_blk", *by).orderBy(*_order(descending)).rowsBetween(Window.unboundedPreceding, 0)
     scanned = b.select("*", *[F.last(c, ignorenulls=True).over(in_block).alias(f"_in_{c}") for c in columns])
 
@@ -52,7 +65,8 @@ def _fill(readings: DataFrame, columns: Sequence[str], by: Sequence[str], descen
         *[pick(F.when(F.col(c).isNotNull(), F.struct(key.alias("k"), F.col(c).alias("v")))).alias(f"_e_{c}")
           for c in columns]
     )
-    across = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blk_order = F.col("_blk").desc() if descending else F.col("_blk").asc()
+    across = Window.partitionBy(*by).orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         "_blk", *by, *[F.last(F.col(f"_e_{c}.v"), ignorenulls=True).over(across).alias(f"_c_{c}") for c in columns]
     )
@@ -62,20 +76,23 @@ def _fill(readings: DataFrame, columns: Sequence[str], by: Sequence[str], descen
     return out.unionByName(untimed)
 
 
-def fill_forward(readings: DataFrame, columns: Sequence[str], by: Sequence[str] = BY) -> DataFrame:
+def fill_forward(readings: DataFrame, columns: Sequence[str], by: Sequence[str] = BY,
+                 rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Fill nulls with the nearest earlier non-null value of the same sensor's series.
 
     Leading nulls remain; rows without a timestamp pass unchanged and never serve as a source.
     """
-    return _fill(readings, columns, by, descending=False)
+    return _fill(readings, columns, by, False, rows_per_block)
 
 
-def fill_backward(readings: DataFrame, columns: Sequence[str], by: Sequence[str] = BY) -> DataFrame:
+def fill_backward(readings: DataFrame, columns: Sequence[str], by: Sequence[str] = BY,
+                  rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Fill nulls with the nearest later non-null value of the same sensor's series."""
-    return _fill(readings, columns, by, descending=True)
+    return _fill(readings, columns, by, True, rows_per_block)
 
 
-def historical_trend(readings: DataFrame, by: Sequence[str] = BY, min_rows: int = 24) -> DataFrame:
+def historical_trend(readings: DataFrame, by: Sequence[str] = BY, min_rows: int = 24,
+                     rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Mean change of gas between consecutive readings of each series; 0 for short series.
 
     Differences inside a block come from ``lag``; the one difference across each
@@ -83,7 +100,7 @@ def historical_trend(readings: DataFrame, by: Sequence[str] = BY, min_rows: int
     """
     by = list(by)
     timed = readings.where(F.col("ts").isNotNull()).select(*by, *SERIES_ORDER, LABEL)
-    b = blocks(timed, by)
+    b = blocks(timed, by, rows_per_block)
     w = Window.partitionBy("_blk", *by).orderBy(*_order(False))
     d = b.withColumn("_d", F.col(LABEL) - F.lag(LABEL).over(w))
     key = F.struct(*[F.col(c) for c in SERIES_ORDER])

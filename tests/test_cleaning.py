@@ -73,18 +73,28 @@ def test_fills_and_median(spark):
 
 
 def test_fill_crosses_block_edges(spark):
-    # many small partitions force the series into several blocks
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    try:
-        vals = [None if i % 7 else i for i in range(200)]
-        df = _series(spark, vals)
-        ff = {r["reading_id"]: r["temperature"] for r in quality.impute(df, "ffill", ["temperature"]).collect()}
-        last = None
-        for i, v in enumerate(vals):
-            last = v if v is not None else last
-            assert ff[i + 1] == last
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    # small blocks force each series across many block edges
+    vals = [None if i % 7 else i for i in range(200)]
+    df = _series(spark, vals)
+    ff = {r["reading_id"]: r["temperature"] for r in series.fill_forward(df, ["temperature"], rows_per_block=9).collect()}
+    bf = {r["reading_id"]: r["temperature"] for r in series.fill_backward(df, ["temperature"], rows_per_block=9).collect()}
+    last = None
+    for i, v in enumerate(vals):
+        last = v if v is not None else last
+        assert ff[i + 1] == last
+    nxt = None
+    for i in range(len(vals) - 1, -1, -1):
+        nxt = vals[i] if vals[i] is not None else nxt
+        assert bf[i + 1] == nxt
+
+
+def test_trend_across_block_edges(spark):
+    rng = __import__("random").Random(5)
+    vals = [None if rng.random() < 0.15 else rng.uniform(0, 100) for _ in range(300)]
+    df = _series(spark, vals).withColumn("gas_ppm", F.col("temperature"))
+    got = series.historical_trend(df, rows_per_block=13).collect()[0]["trend"]
+    diffs = [b - a for a, b in zip(vals, vals[1:]) if a is not None and b is not None]
+    assert got == pytest.approx(sum(diffs) / len(diffs))
 
 
 def test_trend_guard(spark):
