@@ -27,9 +27,10 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firedamp.functions.units import ppm_to_percent
 from firedamp.operators import features, quality, seasonal
 from firedamp.operators.store import ModelStore, StoredModel
-from firedamp.schema import LABEL, MODEL_ORDER, PPM_PER_PERCENT, PREDICTORS
+from firedamp.schema import LABEL, MODEL_ORDER, PREDICTORS
 from firedamp.session import checkpoint_lineage
 
 # Ensemble settings: 100 trees of depth 10 with 2 rows per leaf, all predictors tried at
@@ -84,8 +85,8 @@ def envelope(df: DataFrame) -> dict[str, float | None]:
 
 def _test_metrics(scored_test: DataFrame) -> dict[str, float | None]:
     """MSE, RMSE, MAE and R² in gas percent over test rows holding ``_pred``."""
-    a = F.col(LABEL) / F.lit(PPM_PER_PERCENT)
-    p = F.col("_pred") / F.lit(PPM_PER_PERCENT)
+    a = ppm_to_percent(F.col(LABEL))
+    p = ppm_to_percent(F.col("_pred"))
     row = scored_test.agg(
         F.avg((a - p) ** 2).alias("mse"), F.avg(F.abs(a - p)).alias("mae"),
         F.sum((a - p) ** 2).alias("sse"), F.var_pop(a).alias("vp"), F.count(F.lit(1)).alias("n"),

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from firedamp.functions import rules
 from firedamp.functions.stats import approx_quantiles, exact_quantiles, melt, pearson, quantile_columns
+from firedamp.functions.units import ppm_to_percent
 from firedamp.operators.common import attach, unpivot_row
-from firedamp.schema import LABEL, MEASURES, PPM_PER_PERCENT, PREDICTORS, READING_COLUMNS
+from firedamp.schema import LABEL, MEASURES, PREDICTORS, READING_COLUMNS
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -113,7 +114,7 @@ def training_envelope(readings: DataFrame) -> DataFrame:
 
 
 def _band_stats(df: DataFrame, keys: Sequence[str], extra: Sequence[str]) -> DataFrame:
-    gas = F.col(LABEL) / F.lit(PPM_PER_PERCENT)
+    gas = ppm_to_percent(F.col(LABEL))
     return df.groupBy(*keys).agg(
         F.count(gas).alias("gas_count"),
         F.avg(gas).alias("gas_mean"),

@@ -123,7 +123,7 @@ def _named_dot(names: list[str], coef: list[float]) -> Column:
     return _dot([F.col(n) for n in names], coef)
 
 
-def fit(train: DataFrame, iterations: int = 3) -> SeasonalParams:
+def fit(train: DataFrame, iterations: int = 2) -> SeasonalParams:
     """Fit on rows with ``ts``, the four predictors and gas all present.
 
     Basis columns are projected once by name, so each solve multiplies short

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firedamp.functions.rules import round_half_up
+from firedamp.functions.units import ppm_to_percent
 from firedamp.operators import forecast, health, models, profile, seasonal, series
+from firedamp.plans.modeling import current_model, store_for
 from firedamp.plans.profiling import readings
 from firedamp.schema import PPM_PER_PERCENT
 from firedamp.session import read_table, workspace
@@ -74,8 +76,6 @@ STEP_COLUMNS = ["order_id", "sensor_id", "step", "step_ts", "temperature", "humi
 
 def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gas forecast of every linear order, written to the workspace."""
-    from firedamp.plans.modeling import current_model
-
     rd = readings(spark, data_dir)
     env = profile.training_envelope(rd)
     trend = series.historical_trend(rd).select("sensor_id", F.col("trend").alias("_trend"))
@@ -88,8 +88,6 @@ def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gas forecast with the trees' interval for every forest order."""
-    from firedamp.plans.modeling import store_for
-
     rd = readings(spark, data_dir)
     env = profile.training_envelope(rd)
     store = store_for(spark, data_dir)
@@ -99,7 +97,7 @@ def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = models.forest_spread(model, store, proj)
     gas = forecast.adjust_gas(F.col("_pred"), "forest", F.coalesce(F.col("_trend"), F.lit(0.0)))
     out = scored.withColumn("gas_percent", gas)
-    interval = F.lit(1.96) * F.col("_tree_sd") / F.lit(PPM_PER_PERCENT)
+    interval = F.lit(1.96) * ppm_to_percent(F.col("_tree_sd"))
     lo, hi = forecast.INTERVAL_CLAMP
     out = out.withColumn("_iv", interval).withColumns({
         "interval": F.round(F.col("_iv"), 3),
@@ -113,8 +111,6 @@ def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gas forecast of every boosted order with the sensor's recent trend."""
-    from firedamp.plans.modeling import current_model
-
     rd = readings(spark, data_dir)
     env = profile.training_envelope(rd)
     trend = series.recent_trend(rd).select("sensor_id", F.col("trend").alias("_trend"))
@@ -128,8 +124,6 @@ def forecast_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gas forecast with the model's interval for every seasonal order."""
-    from firedamp.plans.modeling import current_model
-
     rd = readings(spark, data_dir)
     env = profile.training_envelope(rd)
     m = current_model(spark, data_dir, "seasonal")
@@ -137,7 +131,7 @@ def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     half = seasonal.interval_ppm(p) / PPM_PER_PERCENT
     proj = forecast.project_recursive(origins(spark, data_dir))
     scored = seasonal.add_prediction(proj, "step_ts", p, "_v")
-    value = F.col("_v") / F.lit(PPM_PER_PERCENT)
+    value = ppm_to_percent(F.col("_v"))
     lo, hi = forecast.ADJUSTMENTS["seasonal"]["clamp"]
     out = scored.withColumns({
         "_value": value,
