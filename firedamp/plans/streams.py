@@ -41,7 +41,7 @@ def stream_latest_reading(spark: SparkSession, data_dir: str, source: str | None
     """Per-sensor latest reading kept up to date as readings arrive."""
     out, ckpt = _paths(spark, data_dir, "latest_reading")
     jobs.latest_readings(spark, source or readings_source(data_dir), out, ckpt)
-    return spark.read.parquet(out)
+    return jobs.latest_table(spark, out)
 
 
 def stream_reading_health(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
