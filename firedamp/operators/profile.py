@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firedamp.functions import rules
-from firedamp.functions.stats import approx_quantiles, exact_quantiles, melt, pearson, quantile_columns
+from firedamp.functions.stats import exact_quantiles, melt, pearson, quantile_columns
 from firedamp.functions.units import ppm_to_percent
 from firedamp.operators.common import attach, unpivot_row
 from firedamp.schema import LABEL, MEASURES, PREDICTORS, READING_COLUMNS
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+APPROX_ACCURACY = 10000
 
 # Correlation variables, in report order.
 CORRELATION_VARS = ["temperature", "humidity", "calibration_hours", "gas_ppm", "battery"]
@@ -32,6 +33,7 @@ def describe(readings: DataFrame, columns: Sequence[str] = MEASURES, by: Sequenc
     rank search, or from a mergeable sketch when ``exact`` is false.
     """
     by = list(by)
+    probs = list(QUARTILES.values())
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         aggs += [
@@ -41,23 +43,28 @@ def describe(readings: DataFrame, columns: Sequence[str] = MEASURES, by: Sequenc
             F.min(c).alias(f"_min{i}"),
             F.max(c).alias(f"_max{i}"),
         ]
+        if not exact:
+            # mergeable sketch in the same single pass: rank error at most n / 10,000
+            aggs.append(F.percentile_approx(c, probs, APPROX_ACCURACY).alias(f"_q{i}"))
     wide = readings.groupBy(*by).agg(*aggs)
     n = len(columns)
-    moments = unpivot_row(
-        wide, [*by, "_rows"], columns,
-        {
-            "count": [f"_n{i}" for i in range(n)],
-            "mean": [f"_mean{i}" for i in range(n)],
-            "std": [f"_std{i}" for i in range(n)],
-            "min": [f"_min{i}" for i in range(n)],
-            "max": [f"_max{i}" for i in range(n)],
-        },
-    )
-    long_df = melt(readings, by, columns)
-    qfun = exact_quantiles if exact else approx_quantiles
-    q = quantile_columns(qfun(long_df, [*by, "column_name"], "value", list(QUARTILES.values())),
-                         [*by, "column_name"], QUARTILES)
-    out = moments.join(q, on=[*by, "column_name"], how="left")
+    fields = {
+        "count": [f"_n{i}" for i in range(n)],
+        "mean": [f"_mean{i}" for i in range(n)],
+        "std": [f"_std{i}" for i in range(n)],
+        "min": [f"_min{i}" for i in range(n)],
+        "max": [f"_max{i}" for i in range(n)],
+    }
+    if not exact:
+        fields["_q"] = [f"_q{i}" for i in range(n)]
+    moments = unpivot_row(wide, [*by, "_rows"], columns, fields)
+    if exact:
+        long_df = melt(readings, by, columns)
+        q = quantile_columns(exact_quantiles(long_df, [*by, "column_name"], "value", probs),
+                             [*by, "column_name"], QUARTILES)
+        out = moments.join(q, on=[*by, "column_name"], how="left")
+    else:
+        out = moments.select("*", *[F.col("_q")[j].alias(name) for j, name in enumerate(QUARTILES)])
     return out.select(
         *by, "column_name", F.col("count").cast("bigint").alias("count"), "mean", "std", "min",
         "p25", "p50", "p75", "max", F.col("_rows").cast("bigint").alias(rows_name),
