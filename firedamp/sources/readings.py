@@ -103,18 +103,19 @@ def read_raw_readings(spark: SparkSession, path: str) -> DataFrame:
 def read_readings_csv(spark: SparkSession, path: str, ts_format: str = DEFAULT_TS_FORMAT) -> DataFrame:
     """A headed readings CSV file (or folder of them), loaded as readings.
 
-    The declared schema is applied by header name, never inferred, so a file whose
-    columns come in another order loads the same.
+    Columns are found by header name, whatever their order, and typed by the
+    declared schema; text that is not a number becomes null rather than failing
+    the job. Nothing is inferred from the data.
     """
-    raw = (
+    text = (
         spark.read.option("header", True)
-        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
-        .schema(RAW_SCHEMA)
+        .option("inferSchema", False)
         .csv(path)
     )
-    return to_readings(raw, ts_format)
+    typed = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
+    return to_readings(typed, ts_format)
 
 
 def load_readings(spark: SparkSession, path: str, ts_format: str = DEFAULT_TS_FORMAT) -> DataFrame:
