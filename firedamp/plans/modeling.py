@@ -19,8 +19,12 @@ from firedamp.session import workspace
 from firedamp.sources.requests import rejected_requests, valid_requests
 
 
+# Layout version of stored facts; a new layout lives beside, never over, an old one.
+STORE_LAYOUT = "v1"
+
+
 def store_for(spark: SparkSession, data_dir: str) -> ModelStore:
-    return ModelStore(spark, f"{workspace(spark, data_dir)}/models")
+    return ModelStore(spark, f"{workspace(spark, data_dir)}/models-{STORE_LAYOUT}")
 
 
 def current_model(spark: SparkSession, data_dir: str, name: str) -> StoredModel:
