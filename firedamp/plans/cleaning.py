@@ -39,18 +39,22 @@ def approx_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correct_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with z-score outliers replaced by their column mean."""
     return quality.correct_outliers(readings(spark, data_dir), "mean")
 
 
 def correct_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with z-score outliers replaced by their column median."""
     return quality.correct_outliers(readings(spark, data_dir), "median")
 
 
 def correct_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with z-score outliers clipped to their column's interquartile fences."""
     return quality.correct_outliers(readings(spark, data_dir), "trim")
 
 
 def correct_winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with z-score outliers clipped to their column's 5th and 95th percentiles."""
     return quality.correct_outliers(readings(spark, data_dir), "winsorize")
 
 
@@ -62,18 +66,22 @@ def correction_audit(spark: SparkSession, data_dir: str, method: str = DEFAULT_M
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with missing measures filled by the column mean."""
     return quality.impute(readings(spark, data_dir), "mean")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with missing measures filled by the column median."""
     return quality.impute(readings(spark, data_dir), "median")
 
 
 def impute_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with missing measures filled by the sensor's last earlier value."""
     return quality.impute(readings(spark, data_dir), "ffill")
 
 
 def impute_bfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with missing measures filled by the sensor's next later value."""
     return quality.impute(readings(spark, data_dir), "bfill")
 
 
@@ -84,20 +92,25 @@ def imputation_report(spark: SparkSession, data_dir: str, method: str = DEFAULT_
 
 
 def outlier_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings outside the interquartile fences of at least one predictor."""
     return quality.outlier_union(readings(spark, data_dir))
 
 
 def exclude_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings left after removing the predictor outlier union."""
     return quality.exclude_outliers(readings(spark, data_dir))
 
 
 def historical_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the mean change of gas between consecutive readings."""
     return series.historical_trend(readings(spark, data_dir))
 
 
 def recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the mean change of gas across its last 24 readings."""
     return series.recent_trend(readings(spark, data_dir))
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last reading of each sensor's series."""
     return series.latest_reading(readings(spark, data_dir))

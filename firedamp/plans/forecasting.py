@@ -16,10 +16,12 @@ from firedamp.sources.requests import distinct_orders
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct forecast orders with their predictors renamed."""
     return distinct_orders(read_table(spark, data_dir, "forecast_orders"))
 
 
 def origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starting point of every order from its predictors or its sensor's latest reading."""
     rd = readings(spark, data_dir)
     return forecast.forecast_origin(orders(spark, data_dir), series.latest_reading(rd))
 

@@ -174,22 +174,27 @@ def score_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MSE, RMSE, MAE and R² of each model on the shared test split, gas in percent."""
     return evaluate.regression_metrics(_scored(spark, data_dir)[0])
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted gas percent of every test row and model."""
     return evaluate.predicted_vs_actual(_scored(spark, data_dir)[0])
 
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual (actual minus predicted gas percent) of every test row and model."""
     return evaluate.residuals(_scored(spark, data_dir)[0])
 
 
 def residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro–Wilk test of each model's test residuals."""
     return evaluate.residual_normality(_scored(spark, data_dir)[0])
 
 
 def model_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's test error with and without predictor-outlier rows, as a robustness score."""
     scored, test, _, _ = _scored(spark, data_dir)
     return evaluate.model_robustness(scored, test)
 
@@ -211,10 +216,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart-ready rows of the model comparison."""
     return evaluate.comparison_series(model_comparison(spark, data_dir))
 
 
 def best_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best model per metric with the average and the number of models compared."""
     return evaluate.best_models(model_comparison(spark, data_dir))
 
 

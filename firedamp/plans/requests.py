@@ -13,6 +13,7 @@ from firedamp.sources.requests import validate_requests as _validate
 
 
 def validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring requests with parsed predictors and validity."""
     return _validate(read_table(spark, data_dir, "scoring_requests"))
 
 
@@ -22,6 +23,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training envelope of the folder's readings."""
     return profile.training_envelope(readings(spark, data_dir))
 
 
@@ -71,12 +73,14 @@ def uncertainty_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence class of every reading-uncertainty request."""
     return health.with_confidence_class(_uncertainty(spark, data_dir)).select(
         "request_id", "received_at", "confidence", "confidence_class"
     )
 
 
 def uncertainty_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every advice item that applies to each reading-uncertainty request."""
     return health.with_uncertainty_advice(_uncertainty(spark, data_dir)).select(
         "request_id", "received_at", "total_u", "confidence", "advice"
     )
