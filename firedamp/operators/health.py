@@ -112,3 +112,25 @@ def reading_health(readings: DataFrame, envelope: DataFrame) -> DataFrame:
         "total_u", "confidence", "confidence_class", F.col("reliability_score").alias("reliability_score"),
         F.col("reliability_level").alias("reliability_level"),
     )
+
+
+def sensor_health_summary(graded: DataFrame) -> DataFrame:
+    """Per sensor and day, how many readings were graded and the share of worrying grades.
+
+    Worrying: critical drift, a low or very low confidence class, low envelope
+    reliability. One partial-then-final aggregate, so a busy sensor is reduced
+    map-side like any other.
+    """
+    day = F.to_date(F.col("ts"))
+
+    def share(cond):
+        return F.avg(F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+    return graded.groupBy("sensor_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        share(F.col("severity") == "critical").alias("critical_drift_share"),
+        share(F.col("confidence_class").isin("low", "very_low")).alias("low_confidence_share"),
+        share(F.col("reliability_level") == "low").alias("low_reliability_share"),
+        F.avg("total_drift").alias("mean_drift"),
+        F.avg("total_u").alias("mean_uncertainty"),
+    )

@@ -95,3 +95,9 @@ def reading_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid requests of every endpoint with their missing field."""
     return validated(spark, data_dir).where(~F.col("valid"))
+
+
+def sensor_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day, graded readings and the shares of critical drift, low confidence
+    and low reliability, to rank sensors for maintenance."""
+    return health.sensor_health_summary(reading_health(spark, data_dir))

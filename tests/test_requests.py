@@ -13,7 +13,7 @@ from firedamp.plans import requests
 from firedamp.plans.reference_sql import statement
 
 JOBS = ["validate_requests", "reliability", "calibration_drift", "drift_severity", "calibration_advice",
-        "uncertainty_terms", "confidence_class", "uncertainty_advice", "reading_health"]
+        "uncertainty_terms", "confidence_class", "uncertainty_advice", "reading_health", "sensor_health_summary"]
 
 
 @pytest.mark.parametrize("job", JOBS)
