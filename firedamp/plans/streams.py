@@ -17,8 +17,13 @@ from firedamp.session import workspace
 from firedamp.streaming import jobs
 
 
+# Layout version of stream outputs and checkpoints. A changed stream plan cannot resume
+# from an old checkpoint, so a new layout starts beside, never over, an old one.
+STREAM_LAYOUT = "v1"
+
+
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    root = f"{workspace(spark, data_dir)}/streams/{name}"
+    root = f"{workspace(spark, data_dir)}/streams-{STREAM_LAYOUT}/{name}"
     return f"{root}/output", f"{root}/checkpoint"
 
 
