@@ -7,7 +7,7 @@ only when none was saved, so a fleet of jobs shares one fit per model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firedamp.operators import evaluate, features, models, profile, scoring, seasonal
@@ -134,10 +134,12 @@ def train_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed linear coefficients in gas percent per standard deviation, ranked by size."""
     f = current_model(spark, data_dir, "linear").facts
-    rows = [(c, float(b) / PPM_PER_PERCENT, i) for i, (c, b) in enumerate(zip(PREDICTORS, f["coefficients"]))]
-    df = spark.createDataFrame(rows, "feature string, coefficient_percent double, _o int")
-    w = Window.orderBy(F.abs("coefficient_percent").desc(), "_o")
-    return df.withColumn("abs_rank", F.row_number().over(w).cast("int")).drop("_o")
+    coefs = [float(b) / PPM_PER_PERCENT for b in f["coefficients"]]
+    # four model coefficients, already on the driver: rank them there
+    order = sorted(range(len(coefs)), key=lambda i: (-abs(coefs[i]), i))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    rows = [(c, coefs[i], rank[i]) for i, c in enumerate(PREDICTORS)]
+    return spark.createDataFrame(rows, "feature string, coefficient_percent double, abs_rank int")
 
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
