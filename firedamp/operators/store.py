@@ -18,6 +18,19 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+# Loaded model versions of this process, most recent last; a handful is enough for the
+# four models and keeps the JVM objects they hold bounded.
+_LOADED: dict[str, "StoredModel"] = {}
+_LOADED_MAX = 8
+
+
+def _remember(path: str, model: "StoredModel") -> None:
+    _LOADED.pop(path, None)
+    _LOADED[path] = model
+    while len(_LOADED) > _LOADED_MAX:
+        _LOADED.pop(next(iter(_LOADED)))
+
+
 @dataclass
 class StoredModel:
     """A loaded model: its name, MLlib model (if any) and facts."""
@@ -61,15 +74,24 @@ class ModelStore:
         return f"{self.root}/{name}/v={version}"
 
     def load(self, name: str, loader=None) -> StoredModel | None:
-        """The current version of a model, or None when none was saved."""
+        """The current version of a model, or None when none was saved.
+
+        Versions never change once written, so a version already loaded in this
+        process is reused instead of read again.
+        """
         version = self.version(name)
         if version is None:
             return None
         path = self.path(name, version)
+        cached = _LOADED.get(path)
+        if cached is not None:
+            return cached
         row = self.spark.read.parquet(f"{path}/facts").first()
         facts = json.loads(row["facts"])
         mllib = loader.load(f"{path}/mllib") if loader is not None else None
-        return StoredModel(name, version, facts, mllib)
+        model = StoredModel(name, version, facts, mllib)
+        _remember(path, model)
+        return model
 
     def facts_table(self, names):
         """One row per saved model with its facts JSON, latest version only."""
