@@ -31,7 +31,7 @@ from firedamp.functions.units import ppm_to_percent
 from firedamp.operators import features, quality, seasonal
 from firedamp.operators.store import ModelStore, StoredModel
 from firedamp.schema import LABEL, MODEL_ORDER, PREDICTORS
-from firedamp.session import checkpoint_lineage
+from firedamp.session import checkpoint_lineage, ensure_checkpoint_dir
 
 # Ensemble settings: 100 trees of depth 10 with 2 rows per leaf, all predictors tried at
 # every split; 200 boosting rounds of depth 5 at learning rate 0.01 with 3 rows per leaf
@@ -174,6 +174,7 @@ def fit_boosted(readings: DataFrame) -> tuple[dict[str, Any], Any]:
     is half the nominal learning rate.
     """
     tagged, train = _tree_data(readings)
+    ensure_checkpoint_dir(train.sparkSession)  # rounds checkpoint every 10 iterations
     parts = max(train.sparkSession.sparkContext.defaultParallelism, 1)
     train = train.repartition(parts).persist()
     try:

@@ -47,13 +47,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's reliable-checkpoint folder, set inside the shared folder if unset."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return sc.getCheckpointDir()
+
+
 def checkpoint_lineage(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint into the session's checkpoint folder.
 
-    Used where an iterative job would otherwise grow its plan without bound.
-    Needs ``spark.checkpoint.dir``; reliable checkpoints survive executor loss.
+    Used where a plan reads the same intermediate result twice or an iterative
+    job would otherwise grow its plan without bound. Reliable checkpoints
+    survive executor loss.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -193,3 +193,17 @@ def test_failed_model_reported_not_replaced(spark):
     assert sorted(r["model"] for r in failed) == ["boosted", "forest", "seasonal"]
     assert all(r["predicted"] is None and r["reading_id"] is None for r in failed)
     assert isinstance(lin, StoredModel)
+
+
+def test_boosted_beats_the_mean_on_held_out_rows(spark):
+    rd = _synthetic(spark, n=500, seed=11)
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="firedamp-store-"))
+    boosted = models.train(store, "boosted", rd)
+    test = models.test_rows(rd)
+    actual = test.select((F.col("gas_ppm") / 10000).alias("a")).toPandas()["a"]
+    train_mean = models.split_rows(rd, models.PREDICTORS + ["gas_ppm"]).where("split = 'train'").agg(
+        F.avg("gas_ppm")).first()[0] / 10000
+    assert boosted.facts["metrics"]["mse"] < float(((actual - train_mean) ** 2).mean())
+    assert boosted.facts["rounds"] == 200 and boosted.facts["learning_rate"] == 0.01
+    imp = models.tree_importances(boosted, store).collect()
+    assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
