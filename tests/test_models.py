@@ -207,3 +207,7 @@ def test_boosted_beats_the_mean_on_held_out_rows(spark):
     assert boosted.facts["rounds"] == 200 and boosted.facts["learning_rate"] == 0.01
     imp = models.tree_importances(boosted, store).collect()
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
+    train = models.assemble(models.split_rows(rd, models.PREDICTORS + ["gas_ppm"]).where("split = 'train'"))
+    errors = boosted.mllib.evaluateEachIteration(train, "squared")
+    assert len(errors) == 200
+    assert all(b <= a * (1 + 1e-9) for a, b in zip(errors, errors[1:]))  # more rounds never hurt training fit
