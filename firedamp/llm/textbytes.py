@@ -152,3 +152,15 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     any_[at[1:]] = same
     any_[at[:-1]] |= same
     return later, any_
+
+
+def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the stretches over which none of the arrays changes."""
+    n = len(keys[0])
+    if not n:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    change = np.zeros(n - 1, bool)
+    for k in keys:
+        change |= k[1:] != k[:-1]
+    start = np.concatenate(([0], np.flatnonzero(change) + 1))
+    return start, np.append(start[1:], n)
