@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +16,15 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder that every executor can reach, for model stores and lineage cuts.
 
     Taken from ``spark.firedamp.storeDir`` when set, else from the session's
-    checkpoint folder (``spark.checkpoint.dir``). A job never invents a
-    machine-local folder: without either setting it stops with an error.
+    checkpoint folder (``spark.checkpoint.dir``). A session on a local master
+    that has neither gets a new scratch folder; on a cluster that would not be
+    shared, so there a job stops with an error.
     """
-    path = spark.conf.get(STORE_CONF, None)
-    if path:
-        return path.rstrip("/")
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(STORE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        path = tempfile.mkdtemp(prefix="firedamp-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or spark.firedamp.storeDir) "
