@@ -22,7 +22,9 @@ def pearson(a: Column, b: Column) -> Column:
     sxy = F.regr_sxy(a, b)
     sxx = F.regr_syy(a, b)  # regr_* take (y, x): syy is the variance sum of a
     syy = F.regr_sxx(a, b)
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    # Rounding can carry a perfect correlation past 1.
+    return F.when(r > 1, 1.0).when(r < -1, -1.0).otherwise(r)
 
 
 def melt(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str = "column_name",

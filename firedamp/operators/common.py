@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 def attach(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach per-group statistics to every row of ``df``.
 
-    ``stats`` holds one row per group of ``by``. With an empty ``by`` it is a
-    single row, broadcast to every task: the one place a keyless join is used,
+    ``stats`` holds one row per group of ``by``. With an empty ``by`` it must be
+    a keyless aggregate and so a single row, broadcast to every task: the one place a keyless join is used,
     and its size is fixed at one row. With keys it is an equi-join, and AQE
     broadcasts the statistics when they turn out small.
     """
     by = list(by)
     if by:
         return df.join(stats, on=by, how="left")
-    return df.crossJoin(F.broadcast(stats.limit(1)))
+    return df.crossJoin(F.broadcast(stats))
 
 
 def unpivot_row(df: DataFrame, ids: Sequence[str], names: Sequence[str],

@@ -154,8 +154,8 @@ def battery_impact(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _edge_label(x):
-    # one decimal; adding 0.0 turns a negative zero into 0.0
-    return F.format_string("%.1f", x + F.lit(0.0))
+    # Rounded first: -0.04 becomes a negative zero, which adding 0.0 turns into 0.0.
+    return F.format_string("%.1f", F.round(x, 1) + F.lit(0.0))
 
 
 def temperature_impact(readings: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def outlier_summary(readings: DataFrame, columns: Sequence[str] = CLEANING_COLUM
     })
     return out.select(
         "column_name", F.col("outlier_count").cast("bigint"),
-        (F.lit(100.0) * F.col("outlier_count") / F.col("_rows")).alias("outlier_percent"),
+        F.try_divide(F.lit(100.0) * F.col("outlier_count"), F.col("_rows")).alias("outlier_percent"),
         "mean", "std", "min", "max",
     )
 

@@ -14,9 +14,12 @@ import uuid
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from firedamp.session import path_missing
+
 
 # Loaded model versions of this process, most recent last; a handful is enough for the
 # four models and keeps the JVM objects they hold bounded.
@@ -59,16 +62,17 @@ class ModelStore:
         row = [(name, version, json.dumps(facts, default=str))]
         self.spark.createDataFrame(row, "model string, version string, facts string").coalesce(1).write.mode(
             "overwrite").parquet(f"{path}/facts")
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
-            self._marker(name))
+        # A marker for each version, the latest counts: readers never find the folder without one.
+        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").json(self._marker(name))
         return version
 
     def version(self, name: str) -> str | None:
         try:
-            row = self.spark.read.schema("version string").json(self._marker(name)).first()
-        except Exception:
+            return self.spark.read.schema("version string").json(self._marker(name)).agg({"version": "max"}).first()[0]
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return None
-        return row["version"] if row else None
 
     def path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/v={version}"

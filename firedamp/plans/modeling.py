@@ -39,7 +39,7 @@ def current_models(spark: SparkSession, data_dir: str) -> tuple[dict[str, Stored
         try:
             loaded[n] = current_model(spark, data_dir, n)
         except Exception as exc:
-            loaded[n], errors[n] = None, f"{type(exc).__name__}: {exc}"[:500]
+            loaded[n], errors[n] = None, f"{type(exc).__name__}: {exc}"
     return loaded, errors
 
 
@@ -74,10 +74,10 @@ def preprocessing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = [outl.select(F.lit(m).alias("model"), F.lit("outliers").alias("stage"), "*") for m in MODEL_ORDER]
     imp = reports["imputation"].crossJoin(rows).select(
         F.lit("linear").alias("model"), F.lit("imputation").alias("stage"), "column_name", "method",
-        F.col("imputed_count").alias("count"), (F.lit(100.0) * F.col("imputed_count") / F.col("_rows")).alias("percent"))
+        F.col("imputed_count").alias("count"), F.try_divide(F.lit(100.0) * F.col("imputed_count"), F.col("_rows")).alias("percent"))
     corr = reports["correction"].groupBy("column_name").agg(F.count(F.lit(1)).alias("count")).crossJoin(rows).select(
         F.lit("linear").alias("model"), F.lit("correction").alias("stage"), "column_name",
-        F.lit("median").alias("method"), "count", (F.lit(100.0) * F.col("count") / F.col("_rows")).alias("percent"))
+        F.lit("median").alias("method"), "count", F.try_divide(F.lit(100.0) * F.col("count"), F.col("_rows")).alias("percent"))
     out = frames[0]
     for f in frames[1:] + [imp, corr]:
         out = out.unionByName(f)

@@ -8,12 +8,13 @@ there are picked up by the next run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from firedamp.operators import profile, scoring
 from firedamp.plans.modeling import current_models, store_for
 from firedamp.plans.profiling import readings
-from firedamp.session import workspace
+from firedamp.session import path_missing, workspace
 from firedamp.streaming import jobs
 
 
@@ -74,7 +75,9 @@ def stream_scoring(spark: SparkSession, data_dir: str, source: str | None = None
     jobs.score_requests(spark, source or requests_source(data_dir), out, ckpt, answer)
     try:
         return spark.read.parquet(f"{out}/answers").drop("epoch")
-    except Exception:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.createDataFrame([], "request_id bigint, received_at timestamp_ntz, endpoint string, "
                                          "model string, valid boolean, missing_field string, predicted double")
 

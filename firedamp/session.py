@@ -7,6 +7,7 @@ import os
 import re
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.firedamp.storeDir"
@@ -33,6 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_missing(error: Exception) -> bool:
+    """Whether a read failed only because its path does not exist."""
+    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
+
+
 def dataset_key(data_dir: str) -> str:
     """Stable short key for a data folder, used to keep its store apart."""
     norm = os.path.normpath(data_dir)

@@ -59,13 +59,14 @@ def no_nan(c: Column) -> Column:
 
 
 def parse_ts(date_text: Column, time_text: Column, fmt: str = DEFAULT_TS_FORMAT) -> Column:
-    """Date and time texts, trimmed and joined by one space, read as a local timestamp.
+    """Date and time texts, without the white space around them, joined by one space, read as a local timestamp.
 
     Null when either part is null or the text does not match ``fmt``. The lenient
     ``try_to_timestamp`` only guards the strict wall-clock parse, so unparseable text
     never raises under ANSI mode and the result never shifts with the session zone.
     """
-    text = F.concat(F.trim(date_text), F.lit(" "), F.trim(time_text))
+    blanks = F.lit(" \t\n\r\x0b\x0c")
+    text = F.concat(F.trim(date_text, blanks), F.lit(" "), F.trim(time_text, blanks))
     return F.when(
         F.try_to_timestamp(text, F.lit(fmt)).isNotNull(),
         F.to_timestamp_ntz(text, F.lit(fmt)),

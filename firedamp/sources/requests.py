@@ -37,14 +37,16 @@ def _json_number(doc: Column, key: str) -> Column:
 def validate_requests(raw: DataFrame) -> DataFrame:
     """Parse each request body and split valid requests from rejected ones.
 
-    ``missing_field`` is ``body`` when the body is null, empty, not JSON or not an
-    object; otherwise the first predictor key that is absent, null or not a
+    ``missing_field`` is ``body`` when the body is null, empty, not JSON, not an
+    object or followed by more text; otherwise the first predictor key that is absent, null or not a
     number; ``valid`` holds when nothing is missing. Predictors are null unless
     valid. Every input row is kept, retries and repeats included.
     """
     doc = F.try_parse_json(F.col("body"))
     df = raw.withColumn("_doc", doc)
-    is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value; inside brackets and inside an object any text after it is an error.
+    whole = [F.try_parse_json(F.concat(F.lit(a), F.col("body"), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"b":', "}"))]
+    is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False)) & whole[0] & whole[1]
     values = {std: _json_number(F.col("_doc"), key) for key, std in REQUEST_FIELDS}
     missing = F.when(~is_object, F.lit("body"))
     for key, std in REQUEST_FIELDS:
