@@ -142,7 +142,7 @@ def main_text(page: str | None) -> str:
     scored: dict[int, Element] = {}
     for owner, text, linked in found:
         points = min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
-        element, far = owner if owner.name not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else owner.parent, 1
+        element, far = owner if owner.name not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else owner.parent, 1.0
         while element is not None:
             element.points += points / far
             element.size += len(text)
