@@ -5,13 +5,18 @@
    bucket, another one in each band, so a bucket of n documents gives n pairs.
 3. Signatures keep two bits of each minimum. Counting equal bits estimates a
    pair's similarity, corrected for chance agreement; clear misses are dropped.
+   A short part of the signature serves first, all of it where much hangs on the pair.
 4. The rest is confirmed on full shingle sets, each document's best pair first.
-5. Pairs between documents already linked need no check. Buckets that still hold
-   several groups are compared in full across them, so no link is lost to step 2.
+5. Pairs between documents already linked need no check. In buckets that still hold
+   several groups, signatures are compared across them inside tasks, which only let
+   likely pairs out. Large buckets are cut into tiles; the largest group of such a bucket
+   meets the others alone, not itself. So no link is lost to step 2.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +27,10 @@ from firedamp.session import checkpoint_lineage, read_table
 
 SHINGLE, SIMILAR = 5, 75
 BANDS, ROWS = 32, 4
-HASHES = BANDS * ROWS
-#: A pair below this estimate has a true similarity under 0.75: five standard errors of 128 two-bit minima.
-LEAST_ESTIMATE = 0.52
+#: Minima in a signature, and those of its short part. 32 of them share a long.
+HASHES, SHORT = 1024, BANDS * ROWS
+#: Documents of a bucket that are compared in one go; a tile holds twice as many at most, give or take.
+CHUNK = 1024
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _DRAW = np.random.default_rng(5)
@@ -58,17 +64,16 @@ def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         values, first = shingle_sets(part)
         n = np.diff(first)
         full = np.flatnonzero(n)
-        minima = np.zeros((HASHES, part.size), np.uint32)
+        bits, bands = np.zeros((part.size, HASHES // 32), np.uint64), np.zeros((part.size, BANDS), np.uint64)
         if len(full):
             short, edge = (values >> np.uint64(32)).astype(np.uint32), first[:-1][full]
+            hashed = np.empty_like(short)
             for i in range(HASHES):
-                minima[i, full] = np.minimum.reduceat((short ^ SHIFTS[i]) * FACTORS[i], edge)
-        bits = np.zeros((part.size, HASHES // 32), np.uint64)
-        for i in range(HASHES):
-            bits[:, i // 32] |= (minima[i] & np.uint32(3)).astype(np.uint64) << np.uint64(2 * (i % 32))
-        bands = np.zeros((part.size, BANDS), np.uint64)
-        for i in range(HASHES):
-            bands[:, i // ROWS] = mix(bands[:, i // ROWS] * np.uint64(3) + minima[i] + np.uint64(i))
+                np.multiply(np.bitwise_xor(short, SHIFTS[i], out=hashed), FACTORS[i], out=hashed)
+                minima = np.minimum.reduceat(hashed, edge)
+                bits[full, i // 32] |= (minima & np.uint32(3)).astype(np.uint64) << np.uint64(2 * (i % 32))
+                if i < SHORT:
+                    bands[full, i // ROWS] = mix(bands[full, i // ROWS] * np.uint64(3) + minima + np.uint64(i))
         total = [np.concatenate(([np.uint64(0)], np.cumsum(v, dtype=np.uint64))) for v in (values, mix(values))]
         same = [(t[first[1:]] - t[first[:-1]]).view(np.int64) for t in total]
         return {"n": n, "same1": same[0], "same2": same[1], "bits": _lists(bits), "bands": _lists(bands)}
@@ -82,21 +87,28 @@ def _lists(table: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(edges), pa.array(table.reshape(-1).view(np.int64)))
 
 
-def _estimate(a: str, b: str) -> Column:
+def least_estimate(minima: int) -> float:
+    """A pair with a lower estimate is under the similarity asked for: five standard errors below it."""
+    agree = 0.25 + 0.75 * SIMILAR / 100
+    return SIMILAR / 100 - 5 * (agree * (1 - agree) / minima) ** 0.5 / 0.75
+
+
+def _estimate(minima: int) -> Column:
     """Similarity from packed two-bit minima: the share that agrees, less what agrees by chance."""
-    equal = F.lit(0)
-    for i in range(HASHES // 32):
-        differ = F.get(F.col(a), F.lit(i)).bitwiseXOR(F.get(F.col(b), F.lit(i)))
-        equal += 32 - F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return (equal / HASHES - 0.25) / 0.75
+    unequal = F.lit(0)
+    for i in range(minima // 32):
+        differ = F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))
+        unequal += F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    return (0.75 - unequal / minima) / 0.75
 
 
-def _rate(pairs: DataFrame, known: DataFrame) -> DataFrame:
+def _rate(pairs: DataFrame, known: DataFrame, minima: int) -> DataFrame:
     """Pairs (a, b) that may be similar, with their estimate."""
-    side = lambda x: known.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
+    bits = F.slice("bits", 1, minima // 32)
+    side = lambda x: known.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), bits.alias(f"bits_{x}"))
     near = SIMILAR * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b")
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(near).withColumn("estimate", _estimate("bits_a", "bits_b"))
-            .where(F.col("estimate") >= LEAST_ESTIMATE).select("a", "b", "estimate"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b", _estimate(minima).alias("estimate"))
+            .where(F.col("estimate") >= least_estimate(minima)))
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -151,34 +163,79 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     lead = rows.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("bucket", "doc_id")).alias("lead"), F.count("*").alias("size")).where("size > 1")
     shared = checkpoint_lineage(rows.join(lead.drop("size"), "bucket"))
     pairs = shared.where("doc_id != lead").select(F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).distinct()
-    rated = checkpoint_lineage(_rate(pairs, heads))
+    rated = checkpoint_lineage(_rate(pairs, heads, SHORT))
 
     best = rated.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b")
     links = checkpoint_lineage(_confirm(best, docs, doc_id, text))
     groups = checkpoint_lineage(components(links))
     open_ = _between(rated.select("a", "b"), groups).join(best, ["a", "b"], "left_anti")
-    links = checkpoint_lineage(links.unionAll(_confirm(open_, docs, doc_id, text)))
+    likely = checkpoint_lineage(_rate(open_, heads, HASHES).select("a", "b"))
+    links = checkpoint_lineage(links.unionAll(_confirm(likely, docs, doc_id, text)))
     groups = checkpoint_lineage(components(links))
 
-    fresh = _across(_mixed(shared.select("bucket", "doc_id"), groups)).join(pairs, ["a", "b"], "left_anti")
-    found = _confirm(checkpoint_lineage(_rate(fresh, heads)).select("a", "b"), docs, doc_id, text)
+    tiles = _tiles(shared.select("bucket", "doc_id"), groups).join(heads.drop("bands"), "doc_id")
+    fresh = checkpoint_lineage(_across(tiles).join(rated, ["a", "b"], "left_anti"))
+    found = _confirm(fresh, docs, doc_id, text)
     groups = components(links.unionAll(found).unionAll(members.select(F.col("class").alias("a"), F.col("doc_id").alias("b"))))
     return (signed.select("doc_id", F.col("n").alias("n_shingles")).join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """(bucket, doc_id, component) of the buckets that hold documents of several groups."""
-    placed = buckets.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return placed.join(mixed.select("bucket"), "bucket").select("bucket", "doc_id", "component")
+def _tiles(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(tile, doc_id, component, chunk, own): where the documents of buckets with several groups are compared.
 
-
-def _across(placed: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members from different groups."""
-    left, right = placed.toDF("bucket", "a", "group_a"), placed.toDF("bucket", "b", "group_b")
-    return left.join(right, "bucket").where("group_a != group_b and a < b").select("a", "b").distinct()
+    A tile holds one chunk of a bucket (then ``own`` is true), or two that are compared with each other.
+    """
+    placed = buckets.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = placed.groupBy("bucket", "component").count()
+    mixed = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("most"),
+                                         F.sum("count").alias("total")).where("most < total"))
+    mixed = mixed.select("bucket", "main", F.when(F.col("total") > CHUNK, F.ceil((F.col("total") - F.col("most")) / CHUNK)).otherwise(1).alias("others"),
+                         F.when(F.col("total") > CHUNK, F.ceil(F.col("most") / CHUNK)).otherwise(0).alias("mains"))
+    chunk = F.expr("if(component = main and mains > 0, others + pmod(xxhash64(doc_id), mains), pmod(xxhash64(doc_id), others))")
+    meets = F.expr("explode(sequence(0, if(chunk >= others, others, others + mains) - 1))")
+    return (placed.join(mixed, "bucket").withColumn("chunk", chunk).withColumn("other", meets)
+            .select(F.xxhash64("bucket", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"), "doc_id", "component", "chunk",
+                    F.expr("chunk = other").alias("own")))
+
+
+def _across(tiles: DataFrame) -> DataFrame:
+    """Likely pairs among the documents of a tile that are in different groups."""
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        tile, doc, group, chunk, own, n = (rows[c].to_numpy() for c in ("tile", "doc_id", "component", "chunk", "own", "n"))
+        bits = rows["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
+        most = HASHES * 0.75 * (1 - least_estimate(HASHES))
+        found, at, step = [np.zeros((0, 2), np.int64)], np.arange(len(tile)), 0
+        while len(at):  # each row with the next one of its tile, then with the one after that
+            step += 1
+            at = at[at + step < len(tile)]
+            at = at[tile[at] == tile[at + step]]
+            a, b = at, at + step
+            open_ = (group[a] != group[b]) & (own[a] | (chunk[a] != chunk[b])) & (SIMILAR * np.maximum(n[a], n[b]) <= 100 * np.minimum(n[a], n[b]))
+            a, b = a[open_], b[open_]
+            differ = bits[a] ^ bits[b]
+            unequal = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(1, dtype=np.int64)
+            a, b = doc[a[unequal <= most]], doc[b[unequal <= most]]
+            found.append(np.stack((np.minimum(a, b), np.maximum(a, b)), 1))
+        pairs = np.concatenate(found)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held else rows
+            tile = rows["tile"].to_numpy()
+            last = int(np.searchsorted(tile, tile[-1])) if len(tile) else 0
+            held = rows.slice(last)
+            yield compare(rows.slice(0, last))
+        if held:
+            yield compare(held)
+
+    sorted_ = tiles.repartition("tile").sortWithinPartitions("tile")
+    return sorted_.mapInArrow(run, "a long, b long").distinct()
 
 
 def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
