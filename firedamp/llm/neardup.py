@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = checkpoint_lineage(links.unionAll(_confirm(likely, docs, doc_id, text)))
     groups = checkpoint_lineage(components(links))
 
-    tiles = _tiles(shared.select("bucket", "doc_id"), groups).join(heads.drop("bands"), "doc_id")
+    tiles = _tiles(shared.select("bucket", "doc_id"), groups).join(heads, "doc_id")
     fresh = checkpoint_lineage(_across(tiles).join(rated, ["a", "b"], "left_anti"))
     found = _confirm(fresh, docs, doc_id, text)
     groups = components(links.unionAll(found).unionAll(members.select(F.col("class").alias("a"), F.col("doc_id").alias("b"))))
@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def _tiles(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """(tile, doc_id, component, chunk, own): where the documents of buckets with several groups are compared.
+    """(tile, bucket, doc_id, component, chunk, own): where the documents of buckets with several groups are compared.
 
     A tile holds one chunk of a bucket (then ``own`` is true), or two that are compared with each other.
     """
@@ -196,16 +196,16 @@ def _tiles(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     chunk = F.expr("if(component = main and mains > 0, others + pmod(xxhash64(doc_id), mains), pmod(xxhash64(doc_id), others))")
     meets = F.expr("explode(sequence(0, if(chunk >= others, others, others + mains) - 1))")
     return (placed.join(mixed, "bucket").withColumn("chunk", chunk).withColumn("other", meets)
-            .select(F.xxhash64("bucket", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"), "doc_id", "component", "chunk",
+            .select(F.xxhash64("bucket", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"), "bucket", "doc_id", "component", "chunk",
                     F.expr("chunk = other").alias("own")))
 
 
 def _across(tiles: DataFrame) -> DataFrame:
-    """Likely pairs among the documents of a tile that are in different groups."""
+    """Likely pairs among the documents of a tile that are in different groups, each from the first bucket that both share."""
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        tile, doc, group, chunk, own, n = (rows[c].to_numpy() for c in ("tile", "doc_id", "component", "chunk", "own", "n"))
-        bits = rows["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
+        tile, bucket, doc, group, chunk, own, n = (rows[c].to_numpy() for c in ("tile", "bucket", "doc_id", "component", "chunk", "own", "n"))
+        bits, bands = (rows[c].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), size) for c, size in (("bits", HASHES // 32), ("bands", BANDS)))
         most = HASHES * 0.75 * (1 - least_estimate(HASHES))
         found, at, step = [np.zeros((0, 2), np.int64)], np.arange(len(tile)), 0
         while len(at):  # each row with the next one of its tile, then with the one after that
@@ -217,7 +217,9 @@ def _across(tiles: DataFrame) -> DataFrame:
             a, b = a[open_], b[open_]
             differ = bits[a] ^ bits[b]
             unequal = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(1, dtype=np.int64)
-            a, b = doc[a[unequal <= most]], doc[b[unequal <= most]]
+            a, b = a[unequal <= most], b[unequal <= most]
+            here = bands[a, (bands[a] == bands[b]).argmax(1)] == bucket[a].view(np.uint64)
+            a, b = doc[a[here]], doc[b[here]]
             found.append(np.stack((np.minimum(a, b), np.maximum(a, b)), 1))
         pairs = np.concatenate(found)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
