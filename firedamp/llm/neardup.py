@@ -11,6 +11,8 @@
    several groups, signatures are compared across them inside tasks, which only let
    likely pairs out. Large buckets are cut into tiles; the largest group of such a bucket
    meets the others alone, not itself. So no link is lost to step 2.
+   A first pass confirms the likeliest pairs of every two groups. Most groups that belong
+   together are joined by then; the second pass takes every pair between those still apart.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ BANDS, ROWS = 32, 4
 HASHES, SHORT = 1024, BANDS * ROWS
 #: Documents of a bucket that are compared in one go; a tile holds twice as many at most, give or take.
 CHUNK = 1024
+#: Pairs of two groups that the first pass over the buckets lets out of a task.
+LIKELIEST = 8
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _DRAW = np.random.default_rng(5)
@@ -113,7 +117,7 @@ def _rate(pairs: DataFrame, known: DataFrame, minima: int) -> DataFrame:
 
 def _confirm(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Of the pairs, those whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.col("a").alias("doc_id")).distinct().unionAll(pairs.select("b").distinct()).distinct()
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(ids, "doc_id", "left_semi")
 
     def work(part: TextSlice) -> dict[str, pa.Array]:
@@ -173,10 +177,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = checkpoint_lineage(links.unionAll(_confirm(likely, docs, doc_id, text)))
     groups = checkpoint_lineage(components(links))
 
-    tiles = _tiles(shared.select("bucket", "doc_id"), groups).join(heads, "doc_id")
-    fresh = checkpoint_lineage(_across(tiles).join(rated, ["a", "b"], "left_anti"))
-    found = _confirm(fresh, docs, doc_id, text)
-    groups = components(links.unionAll(found).unionAll(members.select(F.col("class").alias("a"), F.col("doc_id").alias("b"))))
+    tried = rated.select("a", "b")
+    for likeliest in (LIKELIEST, None):
+        tiles = _tiles(shared.select("bucket", "doc_id"), groups).join(heads, "doc_id")
+        fresh = checkpoint_lineage(_across(tiles, likeliest).join(tried, ["a", "b"], "left_anti"))
+        links = checkpoint_lineage(links.unionAll(_confirm(fresh, docs, doc_id, text)))
+        tried = tried.unionAll(fresh)
+        if likeliest:
+            groups = checkpoint_lineage(components(links))
+    groups = components(links.unionAll(members.select(F.col("class").alias("a"), F.col("doc_id").alias("b"))))
     return (signed.select("doc_id", F.col("n").alias("n_shingles")).join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
@@ -200,14 +209,17 @@ def _tiles(buckets: DataFrame, groups: DataFrame) -> DataFrame:
                     F.expr("chunk = other").alias("own")))
 
 
-def _across(tiles: DataFrame) -> DataFrame:
-    """Likely pairs among the documents of a tile that are in different groups, each from the first bucket that both share."""
+def _across(tiles: DataFrame, likeliest: int | None) -> DataFrame:
+    """Likely pairs among the documents of a tile that are in different groups, each from the first bucket that both share.
+
+    All of them, or so many of every two groups and batch.
+    """
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         tile, bucket, doc, group, chunk, own, n = (rows[c].to_numpy() for c in ("tile", "bucket", "doc_id", "component", "chunk", "own", "n"))
         bits, bands = (rows[c].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), size) for c, size in (("bits", HASHES // 32), ("bands", BANDS)))
         most = HASHES * 0.75 * (1 - least_estimate(HASHES))
-        found, at, step = [np.zeros((0, 2), np.int64)], np.arange(len(tile)), 0
+        found, at, step = [np.zeros((0, 3), np.int64)], np.arange(len(tile)), 0
         while len(at):  # each row with the next one of its tile, then with the one after that
             step += 1
             at = at[at + step < len(tile)]
@@ -217,12 +229,19 @@ def _across(tiles: DataFrame) -> DataFrame:
             a, b = a[open_], b[open_]
             differ = bits[a] ^ bits[b]
             unequal = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(1, dtype=np.int64)
-            a, b = a[unequal <= most], b[unequal <= most]
+            a, b, unequal = (v[unequal <= most] for v in (a, b, unequal))
             here = bands[a, (bands[a] == bands[b]).argmax(1)] == bucket[a].view(np.uint64)
-            a, b = doc[a[here]], doc[b[here]]
-            found.append(np.stack((np.minimum(a, b), np.maximum(a, b)), 1))
-        pairs = np.concatenate(found)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            found.append(np.stack((a, b, unequal), 1)[here])
+        a, b, unequal = np.concatenate(found).T
+        if likeliest:
+            sides = np.sort(np.stack((group[a], group[b])), 0)
+            order = np.lexsort((unequal, *sides))
+            a, b, sides, at = a[order], b[order], sides[:, order], np.arange(len(a))
+            begins = np.concatenate((np.ones(min(len(a), 1), bool), (sides[:, 1:] != sides[:, :-1]).any(0)))
+            near = at - np.maximum.accumulate(np.where(begins, at, 0)) < likeliest
+            a, b = a[near], b[near]
+        a, b = doc[a], doc[b]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
