@@ -5,8 +5,8 @@
    bucket, another one in each band, so a bucket of n documents gives n pairs.
 3. Signatures keep two bits of each minimum. Counting equal bits estimates a
    pair's similarity, corrected for chance agreement; clear misses are dropped.
-   A short part of the signature serves first, all of it where much hangs on the pair.
-4. The rest is confirmed on full shingle sets, each document's best pair first.
+   A short part of the signature serves here, all of it in step 5.
+4. Each document's best pair is confirmed on full shingle sets.
 5. Pairs between documents already linked need no check. In buckets that still hold
    several groups, signatures are compared across them inside tasks, which only let
    likely pairs out. Large buckets are cut into tiles; the largest group of such a bucket
@@ -167,17 +167,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     lead = rows.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("bucket", "doc_id")).alias("lead"), F.count("*").alias("size")).where("size > 1")
     shared = checkpoint_lineage(rows.join(lead.drop("size"), "bucket"))
     pairs = shared.where("doc_id != lead").select(F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).distinct()
-    rated = checkpoint_lineage(_rate(pairs, heads, SHORT))
-
-    best = rated.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b")
+    rated = _rate(pairs, heads, SHORT)
+    best = checkpoint_lineage(rated.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"))
     links = checkpoint_lineage(_confirm(best, docs, doc_id, text))
     groups = checkpoint_lineage(components(links))
-    open_ = _between(rated.select("a", "b"), groups).join(best, ["a", "b"], "left_anti")
-    likely = checkpoint_lineage(_rate(open_, heads, HASHES).select("a", "b"))
-    links = checkpoint_lineage(links.unionAll(_confirm(likely, docs, doc_id, text)))
-    groups = checkpoint_lineage(components(links))
 
-    tried = rated.select("a", "b")
+    tried = best
     for likeliest in (LIKELIEST, None):
         tiles = _tiles(shared.select("bucket", "doc_id"), groups).join(heads, "doc_id")
         fresh = checkpoint_lineage(_across(tiles, likeliest).join(tried, ["a", "b"], "left_anti"))
@@ -259,13 +254,6 @@ def _across(tiles: DataFrame, likeliest: int | None) -> DataFrame:
     return sorted_.mapInArrow(run, "a long, b long").distinct()
 
 
-def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs whose documents are not yet in one group."""
-    side = lambda x: groups.select(F.col("doc_id").alias(x), F.col("component").alias(f"group_{x}"))
-    known = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-    return known.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-
-
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document; the smallest id of each group is kept."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
