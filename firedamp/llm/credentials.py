@@ -89,15 +89,20 @@ def _digest(spans: Column) -> Column:
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``base_spans`` and ``secret_spans`` to each row: arrays of (start, rank, kind, end), sorted.
 
-    Base spans come from the patterns. Entropy adds strings that no base span
-    touches. Null texts have no spans. Existing columns of these names are replaced.
+    Base spans come from the patterns. Entropy adds strings that base spans do
+    not cover completely. Null texts have no spans. Existing columns of these names are replaced.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(*[_spans(t, kind, p, lambda v, n=n: F.length(v) >= n, g) for kind, (p, g, n) in PATTERNS.items()])
     rows = docs.withColumn("base_spans", F.array_sort(base))
     random = _spans(t, "entropy", CANDIDATE, suspicious, 0)
-    apart = F.filter(random, lambda r: ~F.exists("base_spans", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return rows.withColumn("secret_spans", F.array_sort(F.concat("base_spans", apart)))
+
+    def covered_to(r: Column) -> Column:
+        # Base spans come by start, so a span that begins behind the covered part leaves a gap.
+        return F.aggregate("base_spans", r["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
+
+    more = F.filter(random, lambda r: covered_to(r) < r["end"])
+    return rows.withColumn("secret_spans", F.array_sort(F.concat("base_spans", more)))
 
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
