@@ -3,7 +3,8 @@
 Every paragraph gives points for its length and commas to the elements around
 it, fewer the further out they are. An element's points are discounted by the
 share of its text that stands in links. The best element and the siblings that
-come near it hold the article.
+come near it hold the article. Navigation, comments and the like are left out first, unless they
+turn out to be wrapped around the article.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ OUTSIDE = frozenset("nav header footer aside form button menu dialog".split())
 UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|menu|nav\w*|breadcrumbs?"
     r"|sidebar|related|recommend\w*|share|sharing|social|comments?|disqus|replies|footer|header|masthead|login|search)(?:$|[\s_-])", re.IGNORECASE)
+#: Sections for readers' comments, which can be longer than the article.
+THREAD = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 #: Opening one of these closes an open element of the same set, up to the list or table around it.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 FENCE = frozenset("ul ol dl table article section div body blockquote td th main".split())
@@ -40,15 +43,18 @@ class Element:
     name: str
     parent: Element | None
     unwanted: bool = False
+    thread: bool = False
     parts: list = field(default_factory=list)
     points: float = 0.0
     size: int = 0
     linked: int = 0
+    prose: int = 0
 
 
 def parse(page: str) -> Element:
     """Tree of a page; scripts, styles and comments are left out, missing end tags are supplied."""
     root = at = Element("html", None)
+    elements = [root]
     end = 0
     for found in TOKEN.finditer(page):
         if found.start() > end:
@@ -70,15 +76,47 @@ def parse(page: str) -> Element:
         if name not in INLINE:
             at = _close(at, CLOSES.get(name, {"p"}))
         names = " ".join("".join(m) for m in NAMES.findall(found[4])) if found[4] else ""
-        child = Element(name, at, name in OUTSIDE or bool(names and name not in ("html", "body", "article", "main") and UNWANTED.search(names)))
+        child = Element(name, at, name in OUTSIDE or bool(names and name not in ("html", "body", "article", "main") and UNWANTED.search(names)),
+                        bool(THREAD.search(names)))
+        elements.append(child)
         at.parts.append(child)
         if not found[4].endswith("/"):
             at = child
     if end < len(page):
         at.parts.append(page[end:])
+    _want_wrappers(elements)
     return root
 
 
+def _want_wrappers(elements: list[Element]) -> None:
+    """Clear the mark of unwanted elements that hold the article.
+
+    These are the elements around ``main``, around the longest ``article`` if it
+    has a quarter of the page's prose, or around most of the prose. Comments are
+    wanted only if there is no other prose. ``elements`` lists outer elements first.
+    """
+    idle: set[int] = set()
+    for e in elements:
+        if id(e.parent) in idle or e.name == "a" or (e.name in OUTSIDE and e.name != "form"):
+            idle.add(id(e))
+        else:
+            e.prose = sum(len("".join(part.split())) for part in e.parts if isinstance(part, str))
+    for e in reversed(elements):
+        if e.parent is not None:
+            e.parent.prose += e.prose
+    total = elements[0].prose
+    longest = max((e for e in elements if e.name == "article"), key=lambda e: e.prose, default=None)
+    hearts = [e for e in elements if e.name == "main"] + ([longest] if longest is not None and 4 * longest.prose >= total else [])
+    around: set[int] = set()
+    for e in hearts:
+        while e is not None and e.prose and id(e) not in around:
+            around.add(id(e))
+            e = e.parent
+    for e in elements:
+        if e.unwanted and e.prose and (e.prose == total if e.thread else id(e) in around or 2 * e.prose > total):
+            e.unwanted = False
+
+
 def _crosses(at: Element, to: Element) -> bool:
     """Whether closing an inline element would close a block inside it too."""
     while at is not to:
