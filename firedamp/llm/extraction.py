@@ -3,7 +3,8 @@
 Every paragraph gives points for its length and commas to the elements around
 it, fewer the further out they are. An element's points are discounted by the
 share of its text that stands in links. The best element and the siblings that
-come near it hold the article. Navigation, comments and the like are left out first, unless they
+come near it hold the article, with the headings, lists, quotes and tables
+beside them. Navigation, comments and the like are left out first, unless they
 turn out to be wrapped around the article.
 """
 
@@ -33,6 +34,10 @@ UNWANTED = re.compile(
     r"|sidebar|related|recommend\w*|share|sharing|social|comments?|disqus|replies|footer|header|masthead|login|search)(?:$|[\s_-])", re.IGNORECASE)
 #: Sections for readers' comments, which can be longer than the article.
 THREAD = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
+#: Blocks whose points go to the element around them.
+LINES = frozenset("p li h1 h2 h3 h4 h5 h6".split())
+#: Parts of an article that are wanted however short they are.
+PARTS = frozenset("h1 h2 h3 h4 h5 h6 hgroup ul ol dl blockquote table pre figure section".split())
 #: Opening one of these closes an open element of the same set, up to the list or table around it.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 FENCE = frozenset("ul ol dl table article section div body blockquote td th main".split())
@@ -180,7 +185,11 @@ def main_text(page: str | None) -> str:
     scored: dict[int, Element] = {}
     for owner, text, linked in found:
         points = min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
-        element, far = owner if owner.name not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else owner.parent, 1.0
+        element, far = owner, 1.0
+        if owner.name in LINES:
+            owner.size += len(text)
+            owner.linked += linked
+            element = owner.parent
         while element is not None:
             element.points += points / far
             element.size += len(text)
@@ -201,8 +210,13 @@ def main_text(page: str | None) -> str:
     best = outer or best
     chosen = {id(best)}
     if best.parent is not None and outer is None:
-        chosen |= {id(e) for e in best.parent.parts if isinstance(e, Element) and id(e) in scored and worth(e) >= max(3, 0.2 * worth(best))}
         chosen |= {id(e) for e in best.parent.parts if isinstance(e, Element) and e.name == "p"}
+        # The title and other parts can also stand beside an element around the best one.
+        inner, around = best, best.parent
+        while around is not None:
+            beside = [e for e in around.parts if isinstance(e, Element) and e is not inner and e.size]
+            chosen |= {id(e) for e in beside if (e.name in PARTS and 2 * e.linked < e.size) or worth(e) >= max(3, 0.2 * worth(best))}
+            inner, around = around, around.parent
 
     def inside(element: Element | None) -> bool:
         while element is not None and id(element) not in chosen:
