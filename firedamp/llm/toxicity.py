@@ -2,15 +2,19 @@
 
 Disguised words (signs for letters, letters spaced out or repeated) are read
 through a noisy channel: a Viterbi search over the letters that each sign may
-stand for finds the likeliest word under a character model of the whole corpus.
+stand for finds the likeliest words under a character model of the whole corpus.
+Text that is spaced out letter by letter is then split into the likeliest words of the corpus.
 The restored text is scored by words and word beginnings that labelled examples
 tie to toxicity, which needs no word list for any language.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,70 +28,147 @@ from firedamp.session import read_table
 SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Cost in bits of reading a sign as a letter, and of leaving out a repeated letter.
 SIGN_COST, REPEAT_COST = 1.0, 0.5
+#: Cost in bits of a word that is not among the frequent ones, beside that of its letters; how many are kept, and how long they can be.
+UNKNOWN_COST, FREQUENT_WORDS, LONGEST_WORD = 12.0, 50_000, 24
+#: Signs and letters that can stand for each other, as one letter.
+FOLD = str.maketrans({sign: letters[0] for sign, letters in SIGNS.items()} | {"l": "i"})
+#: Small letters of the Latin alphabets, accented ones included.
+LETTERS = "a-z\u00df-\u00f6\u00f8-\u017f"
 DISGUISED = re.compile(
-    rb"(?<![a-z0-9\x80-\xff])(?:[a-z0-9@$!|+][ ._*-]){3,}[a-z0-9@$!|+](?![a-z0-9\x80-\xff])"
-    rb"|(?<![a-z0-9@$!|+\x80-\xff])(?:[a-z]+[0-9@$!|+]|[0-9@$!|+]+[a-z])[a-z0-9@$!|+]{0,20}[a-z0-9](?![a-z0-9\x80-\xff])"
-    rb"|[a-z]*([a-z])\1\1[a-z]*")
+    rf"(?<![^\W_])(?:[{LETTERS}0-9@$!|+][ ._*-]){{3,}}[{LETTERS}0-9@$!|+](?![^\W_])"
+    rf"|(?<![^\W_])(?<![@$!|+])(?:[{LETTERS}]+[0-9@$!|+]|[0-9@$!|+]+[{LETTERS}])[{LETTERS}0-9@$!|+]{{0,20}}[{LETTERS}0-9](?![^\W_])"
+    rf"|(?<![{LETTERS}])[{LETTERS}]*([{LETTERS}])\1\1[{LETTERS}]*")
+WORD = re.compile(f"[{LETTERS}]+")
 BETWEEN = np.array([not (chr(b).isalnum() or b >= 128) for b in range(256)])
 PREFIXES = (4, 5, 6, 7)
-CLASSES = np.array([(b | 32) - 96 if 97 <= (b | 32) <= 122 else 0 for b in range(256)])
+#: Code point to letter class; 0 for all that is no small Latin letter.
+CLASSES = np.zeros(0x180, np.int64)
+_SMALL = [c for c in range(0x180) if re.fullmatch(f"[{LETTERS}]", chr(c)) and chr(c).islower()]
+CLASSES[_SMALL] = np.arange(1, len(_SMALL) + 1)
+SIZE = len(_SMALL) + 1
+
+
+def letter_classes(text: str) -> np.ndarray:
+    """The class of each code point."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    return np.where(points < len(CLASSES), CLASSES[np.minimum(points, len(CLASSES) - 1)], 0)
 
 
 def letter_model(docs: DataFrame, text: str) -> np.ndarray:
     """Bits of each letter after the two before it (0: no letter), counted over all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(27**3, np.int64)
+        total = np.zeros(SIZE**3, np.int64)
         for batch in batches:
             for part in text_slices(batch.column(0)):
-                c = np.concatenate(([0, 0], CLASSES[part.data]))
-                total += np.bincount(c[:-2] * 729 + c[1:-1] * 27 + c[2:], minlength=27**3)
+                c = np.concatenate(([0, 0], letter_classes(part.data.tobytes().decode("utf-8", "replace").lower())))
+                total += np.bincount((c[:-2] * SIZE + c[1:-1]) * SIZE + c[2:], minlength=SIZE**3)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], names=["key", "n"])
 
     found = docs.select(text).mapInArrow(run, "key int, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full(27**3, 0.1)
+    counts = np.full(SIZE**3, 0.02)
     counts[found["key"].to_numpy()] += found["n"].to_numpy()
-    table = counts.reshape(27, 27, 27)
-    return -np.log2(table / table.sum(axis=2, keepdims=True))
+    table = counts.reshape(SIZE, SIZE, SIZE)
+    return -np.log2(table / table.sum(axis=2, keepdims=True)).astype(np.float32)
+
+
+def frequent_words(docs: DataFrame, text: str) -> dict[str, tuple[str, float]]:
+    """Folded form of each frequent word: the word and its bits. Rarer words are read by their letters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                counts.update(WORD.findall(part.data.tobytes().decode("utf-8", "replace").lower()))
+                if len(counts) > 500_000:
+                    yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
+                    counts.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+
+    found = (docs.select(text).mapInArrow(run, "word string, n long").where(F.length("word") <= LONGEST_WORD)
+             .groupBy("word").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect())
+    total = sum(r["n"] for r in found)
+    return {r["word"].translate(FOLD): (r["word"], math.log2(total / r["n"])) for r in reversed(found)}
+
+
+@dataclass
+class Language:
+    """Bits of letters after two others, and frequent words."""
 
+    bits: np.ndarray
+    words: dict[str, tuple[str, float]]
 
-def restore(word: str, bits: np.ndarray) -> str:
-    """The likeliest reading of a disguised word: Viterbi over its last two letters."""
-    word = re.sub(r"[ ._*-]", "", word)
-    states = {(0, 0): (0.0, "")}
-    for i, sign in enumerate(word):
-        after: dict[tuple[int, int], tuple[float, str]] = {}
 
-        def offer(state: tuple[int, int], cost: float, text: str, after: dict = after) -> None:
-            if state not in after or cost < after[state][0]:
-                after[state] = cost, text
+def restore(word: str, known: Language) -> str:
+    """The likeliest reading of a disguised word, or of several words spaced out letter by letter."""
+    signs = re.sub(r"[ ._*-]", "", word)
+    letters, costs = read_letters(signs, known.bits)
+    return "".join(letters) if len(signs) == len(word) else " ".join(split_words(signs, letters, costs, known.words))
 
+
+def read_letters(signs: str, bits: np.ndarray) -> tuple[list[str], list[float]]:
+    """What each sign stands for, and its cost: Viterbi over the last two letters."""
+    states, steps = {(0, 0): 0.0}, []
+    for i, sign in enumerate(signs):
+        after: dict[tuple[int, int], float] = {}
+        back: dict[tuple[int, int], tuple[tuple[int, int], str, float]] = {}
         choices = [(c, SIGN_COST) for c in SIGNS.get(sign, "")] or [(sign, 0.0)]
-        for (a, b), (cost, text) in states.items():
-            if i and word[i - 1] == sign:
-                offer((a, b), cost + REPEAT_COST, text)
+        for (a, b), cost in states.items():
+            ways = [((a, b), REPEAT_COST, "")] if i and signs[i - 1] == sign else []
             for letter, extra in choices:
-                c = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                offer((b, c), cost + extra + bits[a, b, c], text + letter)
+                c = int(letter_classes(letter)[0]) if letter > "z" else int(CLASSES[ord(letter)])
+                ways.append(((b, c), extra + float(bits[a, b, c]), letter))
+            for state, more, letter in ways:
+                if state not in after or cost + more < after[state]:
+                    after[state], back[state] = cost + more, ((a, b), letter, more)
         states = after
-    return min((cost + bits[a, b, 0], text) for (a, b), (cost, text) in states.items())[1]
-
-
-def restored(part: TextSlice, bits: np.ndarray, seen: dict[bytes, bytes]) -> TextSlice:
+        steps.append(back)
+    at = min(states, key=lambda s: (states[s] + float(bits[s[0], s[1], 0]), s))
+    out = []
+    for back in reversed(steps):
+        at, letter, cost = back[at]
+        out.append((letter, cost))
+    return [x for x, _ in reversed(out)], [x for _, x in reversed(out)]
+
+
+def split_words(signs: str, letters: list[str], costs: list[float], words: dict[str, tuple[str, float]]) -> list[str]:
+    """The likeliest words that signs without breaks spell: frequent words, and between them letters as read."""
+    folded = signs.translate(FOLD)
+    # For each place: least cost, where the last word begins, and that word. The second list is for places inside an unknown word.
+    ends: list[tuple[float, int, str | None]] = [(0.0, 0, None)]
+    inside: list[tuple[float, int]] = [(math.inf, 0)]
+    for i in range(1, len(signs) + 1):
+        inside.append(min((ends[i - 1][0] + UNKNOWN_COST, i - 1), inside[i - 1]))
+        inside[i] = inside[i][0] + costs[i - 1], inside[i][1]
+        best: tuple[float, int, str | None] = (*inside[i], None)
+        for j in range(max(0, i - LONGEST_WORD), i):
+            word = words.get(folded[j:i])
+            if word and ends[j][0] + word[1] < best[0]:
+                best = ends[j][0] + word[1], j, word[0]
+        ends.append(best)
+    out, at = [], len(signs)
+    while at:
+        _, start, word = ends[at]
+        out.append(word or "".join(letters[start:at]))
+        at = start
+    return out[::-1]
+
+
+def restored(part: TextSlice, known: Language, seen: dict[str, str]) -> TextSlice:
     """The documents in small letters with disguised words restored."""
 
-    def fix(found: re.Match[bytes]) -> bytes:
+    def fix(found: re.Match[str]) -> str:
         word = found[0]
         if len(word) > 60:
-            return word
+            return restore(word, known)
         if word not in seen:
             if len(seen) > 200_000:
                 seen.clear()
-            seen[word] = restore(word.decode(), bits).encode()
+            seen[word] = restore(word, known)
         return seen[word]
 
-    texts = [DISGUISED.sub(fix, part.text(i).lower()) for i in range(part.size)]
+    texts = [DISGUISED.sub(fix, part.text(i).decode("utf-8", "replace").lower()).encode() for i in range(part.size)]
     return TextSlice(np.frombuffer(b"".join(texts), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in texts]))), part.rows)
 
 
@@ -107,21 +188,21 @@ def _evidence(part: TextSlice, first: np.ndarray, words: np.ndarray, keys: np.nd
     return total[first[1:]] - total[first[:-1]]
 
 
-def train(docs: DataFrame, labels: DataFrame, bits: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def train(docs: DataFrame, labels: DataFrame, known: Language, sample: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature hashes, their weights, and intercept and slope of the final score.
 
     ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); learns from at most ``sample`` labelled documents, chosen by a hash of the id.
     """
-    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64(F.lit("toxic"), "doc_id"), "doc_id").limit(sample)
+    labelled = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = labelled.orderBy(F.xxhash64(F.lit("toxic"), "doc_id"), "doc_id").limit(sample)
     rows = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, bytes] = {}
+        seen: dict[str, str] = {}
         for batch in batches:
             toxic = batch.column(1).to_numpy()
             for part in text_slices(batch.column(0)):
-                words, first = word_features(restored(part, bits, seen))
+                words, first = word_features(restored(part, known, seen))
                 owner = np.repeat(np.arange(part.size), np.diff(first) * words.shape[1])
                 flat = words.ravel()
                 order = np.lexsort((owner, flat))
@@ -143,10 +224,10 @@ def train(docs: DataFrame, labels: DataFrame, bits: np.ndarray, sample: int) ->
     keys, weights = (keys[order], weights[order]) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, bytes] = {}
+        seen: dict[str, str] = {}
         for batch in batches:
             for part in text_slices(batch.column(0)):
-                words, first = word_features(restored(part, bits, seen))
+                words, first = word_features(restored(part, known, seen))
                 yield pa.RecordBatch.from_arrays([pa.array(_evidence(part, first, words, keys, weights)), batch.column(1)[part.rows].cast(pa.int64())], names=["x", "y"])
 
     data = rows.mapInArrow(rate, "x double, y long").toArrow()
@@ -170,13 +251,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, corpus: DataFrame | None
     Learns from ``learn`` (all of ``docs`` if not given) and its labels. Null and
     empty texts score as texts without evidence. Without labels every text scores 0.5 or less.
     """
-    bits = letter_model(corpus or docs, "text")
-    shared = docs.sparkSession.sparkContext.broadcast((bits, *train(learn or docs, labels, bits, sample)))
-    seen: dict[bytes, bytes] = {}
+    known = Language(letter_model(corpus or docs, "text"), frequent_words(corpus or docs, "text"))
+    shared = docs.sparkSession.sparkContext.broadcast((known, *train(learn or docs, labels, known, sample)))
+    seen: dict[str, str] = {}
 
     def work(part: TextSlice) -> dict[str, np.ndarray]:
-        bits, keys, weights, beta = shared.value
-        words, first = word_features(restored(part, bits, seen))
+        known, keys, weights, beta = shared.value
+        words, first = word_features(restored(part, known, seen))
         x = np.log1p(_evidence(part, first, words, keys, weights))
         return {"score": 1 / (1 + np.exp(-np.clip(beta[0] + beta[1] * x, -30, 30)))}
 
