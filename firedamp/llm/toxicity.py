@@ -191,11 +191,13 @@ def _evidence(part: TextSlice, first: np.ndarray, words: np.ndarray, keys: np.nd
 def train(docs: DataFrame, labels: DataFrame, known: Language, sample: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature hashes, their weights, and intercept and slope of the final score.
 
-    ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); learns from at most ``sample`` labelled documents, chosen by a hash of the id.
+    ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); learns from ``sample`` labelled documents, chosen by a hash of
+    the id, or from all if there are fewer. Labels of other documents have no influence.
     """
-    labelled = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    docs = docs.where("text is not null")
+    labelled = labels.where("toxic is not null").join(docs, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = labelled.orderBy(F.xxhash64(F.lit("toxic"), "doc_id"), "doc_id").limit(sample)
-    rows = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, str] = {}
@@ -213,7 +215,7 @@ def train(docs: DataFrame, labels: DataFrame, known: Language, sample: int) -> t
                 yield pa.RecordBatch.from_arrays([pa.array(flat[begin].view(np.int64)), pa.array(n[:, 0].astype(np.int64)), pa.array(n[:, 1].astype(np.int64))],
                                                  names=["key", "bad", "good"])
 
-    sizes = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
+    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     found = (rows.mapInArrow(count, "key long, bad long, good long").groupBy("key").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
