@@ -71,7 +71,7 @@ def shard_draw(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[
 
 def plan_mixture(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                  weights: tuple[float, ...] = (5, 2, 1), budget: float = 1.5, most: int = 2,
-                 shard_words: int = 50_000_000, seed: int = 11) -> DataFrame:
+                 shard_words: int = 5_000_000, seed: int = 11) -> DataFrame:
     """Add size, source_size, target and copies to every document.
 
     ``copies`` lists (shard, place, words) for each time the mix takes the
