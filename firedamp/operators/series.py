@@ -3,11 +3,9 @@
 A sensor's series is its rows with a timestamp, ordered by ``ts``, then
 ``reading_id``, then ``batch_id``. A plain ``Window.partitionBy("sensor_id")``
 would sort a hot sensor's whole history in one task, so ordered scans here
-run in blocks instead: each sensor's time span is cut into equal-width time
-blocks sized so a block holds about ``rows_per_block`` rows of that sensor.
-Blocks are a pure function of the data, so every plan that uses them
-agrees; each block is scanned on its own, and a small per-block summary
-carries values across block edges.
+run in blocks instead: the time span of a sensor with many rows is cut into
+blocks of about ``rows_per_block`` rows. Each block is scanned on its own, and
+a small per-block summary carries values across block edges.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from firedamp.operators.common import attach
 from firedamp.schema import LABEL, SERIES_ORDER
+from firedamp.session import checkpoint_lineage
 
 BY = ["sensor_id"]
 ROWS_PER_BLOCK = 1_000_000
@@ -32,20 +31,40 @@ def _micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def _split_points(series: DataFrame, by: list[str], rows_per_block: int) -> DataFrame | None:
+    """(by..., _splits): times that cut each large group into blocks of about equal row count.
+
+    They come from a mergeable quantile sketch. None when every group fits one block.
+    """
+    blocks_wanted = F.ceil(F.col("_n") / F.lit(float(rows_per_block)))
+    large = series.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_block)
+    most = large.agg(F.max(blocks_wanted)).first()[0]
+    if most is None:
+        return None
+    grid = [k / most for k in range(1, most)]
+    sketch = series.join(large.select(*by), by, "left_semi").groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(_micros(F.col("ts")), grid, max(10_000, 20 * most)).alias("_q"))
+    own = F.transform(F.sequence(F.lit(1), blocks_wanted - 1), lambda k: F.get("_q", F.floor(k * most / blocks_wanted).cast("int") - 1))
+    # A sketch depends on the order of its input: keep its result, so that every plan cuts at the same times.
+    return checkpoint_lineage(sketch.select(*by, F.array_sort(F.array_distinct(own)).alias("_splits")))
+
+
 def blocks(series: DataFrame, by: Sequence[str] = BY, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Tag each timestamped row with ``_blk``, its time block within its group.
+    """Tag each timestamped row with ``_blk``, its block within its group; numbers increase with time.
 
-    A group of n rows spanning [t0, t1] gets ceil(n / rows_per_block) blocks of
-    equal width; block numbers increase with time.
+    Groups above ``rows_per_block`` rows are cut at quantiles of their own times,
+    so a few readings dated far away do not unbalance the blocks. Rows of one
+    group and time share a block.
     """
     by = list(by)
-    us = _micros(F.col("ts"))
-    stats = series.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
-    n_blocks = F.ceil(F.col("_n") / F.lit(float(rows_per_block)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_blocks)).cast("long")
-    stats = stats.select(*by, "_t0", width.alias("_w"))
-    tagged = attach(series, stats, by)
-    return tagged.withColumn("_blk", F.floor((us - F.col("_t0")) / F.col("_w")).cast("long")).drop("_t0", "_w")
+    splits = _split_points(series, by, rows_per_block)
+    if splits is None:
+        return series.withColumn("_blk", F.lit(0))
+    steps = [2**k for k in reversed(range(splits.agg(F.max(F.size("_splits"))).first()[0].bit_length()))]
+    tagged = attach(series, splits, by).withColumn("_us", _micros(F.col("ts")))
+    # Binary search for the number of split points before the row.
+    place = F.aggregate(F.lit(steps), F.lit(0), lambda i, s: F.when(F.get("_splits", i + s - 1) < F.col("_us"), i + s).otherwise(i))
+    return tagged.withColumn("_blk", place).drop("_splits", "_us")
 
 
 def _fill(readings: DataFrame, columns: Sequence[str], by: Sequence[str], descending: bool,

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firedamp.operators import quality, series
+from firedamp.operators import quality, series, spells
 from firedamp.plans.profiling import readings
 
 # Method used when a job is run without one: the model API's default.
@@ -114,3 +114,13 @@ def recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last reading of each sensor's series."""
     return series.latest_reading(readings(spark, data_dir))
+
+
+def calibration_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's time between recalibrations, with the drift of gas within it."""
+    return spells.calibration_cycles(readings(spark, data_dir))
+
+
+def range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken spell of a sensor's measure outside its recommended range."""
+    return spells.range_alerts(readings(spark, data_dir))
