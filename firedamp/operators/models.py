@@ -211,15 +211,20 @@ def outlier_report(readings: DataFrame) -> list[dict[str, Any]]:
     return [r.asDict() for r in quality.outlier_summary(readings).collect()]
 
 
-def train(store: ModelStore, name: str, readings: DataFrame) -> StoredModel:
-    """Fit one model, evaluate it on its test split and save it as the current version."""
+def fit(name: str, readings: DataFrame) -> StoredModel:
+    """Fit one model and evaluate it on its test split, without saving it."""
     facts, mllib = FITTERS[name](readings)
     scored = predict(StoredModel(name, "", facts, mllib), test_rows(readings))
     facts["metrics"] = _test_metrics(scored.where(F.col("_pred").isNotNull()))
     facts["outliers"] = outlier_report(readings)
     facts["trained_at"] = dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")
-    version = store.save(name, facts, mllib)
-    return StoredModel(name, version, facts, mllib)
+    return StoredModel(name, "", facts, mllib)
+
+
+def train(store: ModelStore, name: str, readings: DataFrame) -> StoredModel:
+    """Fit one model and save it as the current version."""
+    m = fit(name, readings)
+    return StoredModel(name, store.save(name, m.facts, m.mllib), m.facts, m.mllib)
 
 
 def load(store: ModelStore, name: str) -> StoredModel | None:

@@ -55,7 +55,7 @@ class ModelStore:
         return f"{self.root}/{name}/current"
 
     def save(self, name: str, facts: dict[str, Any], mllib: Any = None) -> str:
-        version = dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        version = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/v={version}"
         if mllib is not None:
             mllib.write().overwrite().save(f"{path}/mllib")

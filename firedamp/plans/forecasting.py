@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firedamp.functions import rules
 from firedamp.functions.rules import round_half_up
 from firedamp.functions.units import ppm_to_percent
 from firedamp.operators import forecast, health, models, profile, seasonal, series
@@ -12,6 +15,7 @@ from firedamp.plans.modeling import current_model, store_for
 from firedamp.plans.profiling import readings
 from firedamp.schema import PPM_PER_PERCENT
 from firedamp.session import read_table, workspace
+from firedamp.sources.readings import load_readings
 from firedamp.sources.requests import distinct_orders
 
 
@@ -69,8 +73,11 @@ def _write(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> Data
     return spark.read.parquet(path)
 
 
-def _anchored(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    return forecast.project_anchored(origins(spark, data_dir)).where(F.col("model") == model)
+def _anchored(spark: SparkSession, data_dir: str, model: str, trend: DataFrame) -> DataFrame:
+    """Projected steps of one model's orders, each with its sensor's trend (0 without one) as ``_trend``."""
+    own = origins(spark, data_dir).where(F.col("model") == model)
+    with_trend = own.join(trend.select("sensor_id", F.col("trend").alias("_trend")), "sensor_id", "left").fillna(0.0, ["_trend"])
+    return forecast.project_anchored(with_trend, carry=("_trend",))
 
 
 STEP_COLUMNS = ["order_id", "sensor_id", "step", "step_ts", "temperature", "humidity", "calibration_hours", "battery"]
@@ -80,10 +87,9 @@ def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gas forecast of every linear order, written to the workspace."""
     rd = readings(spark, data_dir)
     env = profile.training_envelope(rd)
-    trend = series.historical_trend(rd).select("sensor_id", F.col("trend").alias("_trend"))
-    proj = _anchored(spark, data_dir, "linear").join(trend, on="sensor_id", how="left")
+    proj = _anchored(spark, data_dir, "linear", series.historical_trend(rd))
     scored = models.predict(current_model(spark, data_dir, "linear"), proj)
-    gas = forecast.adjust_gas(F.col("_pred"), "linear", F.coalesce(F.col("_trend"), F.lit(0.0)))
+    gas = forecast.adjust_gas(F.col("_pred"), "linear", F.col("_trend"))
     out = forecast.forecast_reliability(scored.withColumn("gas_percent", gas), env, forecast.ADJUSTMENTS["linear"]["decay"])
     return _write(spark, data_dir, "linear", out.select(*STEP_COLUMNS, "gas_percent", "reliability"))
 
@@ -94,10 +100,9 @@ def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     env = profile.training_envelope(rd)
     store = store_for(spark, data_dir)
     model = models.load_or_train(store, "forest", rd)
-    trend = series.historical_trend(rd).select("sensor_id", F.col("trend").alias("_trend"))
-    proj = _anchored(spark, data_dir, "forest").join(trend, on="sensor_id", how="left")
+    proj = _anchored(spark, data_dir, "forest", series.historical_trend(rd))
     scored = models.forest_spread(model, store, proj)
-    gas = forecast.adjust_gas(F.col("_pred"), "forest", F.coalesce(F.col("_trend"), F.lit(0.0)))
+    gas = forecast.adjust_gas(F.col("_pred"), "forest", F.col("_trend"))
     out = scored.withColumn("gas_percent", gas)
     interval = F.lit(1.96) * ppm_to_percent(F.col("_tree_sd"))
     lo, hi = forecast.INTERVAL_CLAMP
@@ -115,10 +120,9 @@ def forecast_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gas forecast of every boosted order with the sensor's recent trend."""
     rd = readings(spark, data_dir)
     env = profile.training_envelope(rd)
-    trend = series.recent_trend(rd).select("sensor_id", F.col("trend").alias("_trend"))
-    proj = _anchored(spark, data_dir, "boosted").join(trend, on="sensor_id", how="left")
+    proj = _anchored(spark, data_dir, "boosted", series.recent_trend(rd))
     scored = models.predict(current_model(spark, data_dir, "boosted"), proj)
-    gas = forecast.adjust_gas(F.col("_pred"), "boosted", F.coalesce(F.col("_trend"), F.lit(0.0)))
+    gas = forecast.adjust_gas(F.col("_pred"), "boosted", F.col("_trend"))
     out = forecast.forecast_reliability(scored.withColumn("gas_percent", gas), env,
                                         forecast.ADJUSTMENTS["boosted"]["decay"])
     return _write(spark, data_dir, "boosted", out.select(*STEP_COLUMNS, "gas_percent", "reliability"))
@@ -143,12 +147,24 @@ def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
         "width_percent": F.when(value == 0, F.lit(0.0)).otherwise(F.lit(100.0 * 2 * half) / value),
     })
     out = health.with_reliability(out, env)
-    penalty = F.when(F.col("width_percent") > 30, F.lit(25)).when(F.col("width_percent") > 15, F.lit(10)).otherwise(
-        F.lit(0))
-    base = F.greatest(F.lit(0), F.lit(100) - F.col("temperature_penalty") - F.col("battery_penalty")
-                      - F.col("calibration_penalty") - penalty)
+    base = rules.reliability_score(F.col("temperature_penalty"), F.col("battery_penalty"), F.col("calibration_penalty"),
+                                   rules.interval_penalty(F.col("width_percent")))
     decay = F.least(F.lit(100.0), F.lit(forecast.ADJUSTMENTS["seasonal"]["decay"]) * F.col("step").cast("double")
                     / F.col("steps").cast("double"))
     out = out.withColumn("reliability", round_half_up(F.greatest(F.lit(0.0), base.cast("double") - decay), 1))
     return _write(spark, data_dir, "seasonal",
                   out.select(*STEP_COLUMNS, "gas_percent", "lower", "upper", "reliability"))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast step beside the gas later measured in its hour.
+
+    Writes the steps and a summary of the errors per model to the workspace.
+    """
+    jobs = {"linear": forecast_linear, "forest": forecast_forest, "boosted": forecast_boosted, "seasonal": forecast_seasonal}
+    columns = ["order_id", "step", "sensor_id", "step_ts", "gas_percent"]
+    made = [job(spark, data_dir).select(*columns, F.lit(name).alias("model")) for name, job in jobs.items()]
+    later = load_readings(spark, f"{data_dir.rstrip('/')}/later_readings.parquet")
+    steps = _write(spark, data_dir, "accuracy", forecast.forecast_accuracy(reduce(DataFrame.unionByName, made), later))
+    _write(spark, data_dir, "accuracy_summary", forecast.accuracy_summary(steps))
+    return steps
