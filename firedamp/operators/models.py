@@ -1,8 +1,7 @@
 """The four gas models: fitting, saving, loading and scoring.
 
 Fitted models are fleet-wide. Training rows are persisted while a model fits
-and released after; tree ensembles checkpoint into the session's shared
-folder so long boosting runs keep a short lineage. Scoring is a single map
+and released after. Scoring is a single map
 over the rows: the linear and seasonal models become column expressions from
 their coefficients, the tree ensembles are MLlib transforms.
 """
@@ -11,14 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 from collections.abc import Callable
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
     GBTRegressionModel,
-    GBTRegressor,
     LinearRegression,
     LinearRegressionModel,
     RandomForestRegressionModel,
@@ -31,7 +33,7 @@ from firedamp.functions.units import ppm_to_percent
 from firedamp.operators import features, quality, seasonal
 from firedamp.operators.store import ModelStore, StoredModel
 from firedamp.schema import LABEL, MODEL_ORDER, PREDICTORS
-from firedamp.session import checkpoint_lineage, ensure_checkpoint_dir
+from firedamp.session import checkpoint_lineage
 
 # Ensemble settings: 100 trees of depth 10 with 2 rows per leaf, all predictors tried at
 # every split; 200 boosting rounds of depth 5 at learning rate 0.01 with 3 rows per leaf
@@ -39,6 +41,9 @@ from firedamp.session import checkpoint_lineage, ensure_checkpoint_dir
 FOREST = {"trees": 100, "max_depth": 10, "min_leaf": 2, "seed": 42}
 BOOSTED = {"rounds": 200, "max_depth": 5, "min_leaf": 3, "learning_rate": 0.01, "subsample": 0.8, "seed": 42}
 MAX_BINS = 32
+# Most and fewest training rows per partition; in between, one partition per core.
+ROWS_PER_PARTITION = (1_000_000, 25_000)
+FRESH_EVERY = 10
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
 
@@ -142,17 +147,19 @@ def linear_expr(facts: dict[str, Any]) -> Column:
     return out
 
 
-def _tree_data(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    tagged = split_rows(readings, PREDICTORS + [LABEL])
-    train = assemble(tagged.where(F.col("split") == "train")).select("_features", LABEL)
-    return tagged, train
+def _tree_data(readings: DataFrame) -> tuple[dict[str, int], DataFrame]:
+    """Split sizes, and the training rows dealt evenly over enough partitions for the cluster and for memory."""
+    tagged = split_rows(readings.select("reading_id", *PREDICTORS, LABEL), PREDICTORS + [LABEL])
+    counts = _counts(tagged)
+    least, most = (-(-counts["train_rows"] // n) for n in ROWS_PER_PARTITION)
+    parts = max(least, min(most, readings.sparkSession.sparkContext.defaultParallelism), 1)
+    return counts, assemble(tagged.where(F.col("split") == "train")).select("_features", LABEL).repartition(parts)
 
 
 def fit_forest(readings: DataFrame) -> tuple[dict[str, Any], Any]:
     """Random forest on uncleaned complete rows of the training split."""
-    tagged, train = _tree_data(readings)
-    parts = max(train.sparkSession.sparkContext.defaultParallelism, 1)
-    train = train.repartition(parts).persist()
+    counts, train = _tree_data(readings)
+    train = train.persist()
     try:
         rf = RandomForestRegressor(
             featuresCol="_features", labelCol=LABEL, numTrees=FOREST["trees"], maxDepth=FOREST["max_depth"],
@@ -163,32 +170,63 @@ def fit_forest(readings: DataFrame) -> tuple[dict[str, Any], Any]:
     finally:
         train.unpersist()
     facts = {"model": "forest", "trees": FOREST["trees"], "max_depth": FOREST["max_depth"],
-             "envelope": envelope(readings), **_counts(tagged)}
+             "envelope": envelope(readings), **counts}
     return facts, model
 
 
-def fit_boosted(readings: DataFrame) -> tuple[dict[str, Any], Any]:
-    """Gradient-boosted trees on uncleaned complete rows of the training split.
+def additive_model(trees: list[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+    """Fitted trees as one MLlib model that adds up their predictions, each times the same weight."""
+    sc = SparkContext._active_spark_context
+    kind = sc._jvm.org.apache.spark.ml.regression
+    members = sc._gateway.new_array(kind.DecisionTreeRegressionModel, len(trees))
+    weights = sc._gateway.new_array(sc._jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        members[i], weights[i] = tree._java_obj, weight
+    return GBTRegressionModel(kind.GBTRegressionModel(f"boosted-{uuid.uuid4().hex[:12]}", members, weights, len(PREDICTORS)))
+
+
+def boost(train: DataFrame, rounds: int) -> tuple[float, GBTRegressionModel]:
+    """Mean of the label, and the trees that each take one small step from it towards the labels.
 
-    MLlib fits each round to twice the residual under squared loss, so its step
-    is half the nominal learning rate.
+    Each tree fits what the earlier ones left over, on a fresh draw of the rows.
+    What is left is kept in memory; every few rounds it is computed anew from the
+    trees so far, so the plan stays short and a lost executor costs little.
     """
-    tagged, train = _tree_data(readings)
-    ensure_checkpoint_dir(train.sparkSession)  # rounds checkpoint every 10 iterations
-    parts = max(train.sparkSession.sparkContext.defaultParallelism, 1)
-    train = train.repartition(parts).persist()
+    start = train.agg(F.avg(LABEL)).first()[0]
+    if start is None:
+        raise ValueError("no complete rows to fit the boosted model")
+    trees: list[DecisionTreeRegressionModel] = []
+    left = train.select("_features", LABEL, (F.col(LABEL) - start).alias("_left")).persist()
+    before = left
+    for k in range(rounds):
+        tree = DecisionTreeRegressor(
+            featuresCol="_features", labelCol="_left", predictionCol="_step", maxDepth=BOOSTED["max_depth"], maxBins=MAX_BINS,
+            minInstancesPerNode=BOOSTED["min_leaf"], seed=BOOSTED["seed"], maxMemoryInMB=1024,
+        ).fit(left.sample(BOOSTED["subsample"], BOOSTED["seed"] + k))
+        trees.append(tree)
+        if before is not left:
+            before.unpersist()  # the fit has read, and so kept, all of the newer rows
+        if (k + 1) % FRESH_EVERY:
+            rest = tree.transform(left).withColumn("_left", F.col("_left") - BOOSTED["learning_rate"] * F.col("_step"))
+        else:
+            so_far = additive_model(trees, BOOSTED["learning_rate"]).setFeaturesCol("_features").setPredictionCol("_step")
+            rest = so_far.transform(train).withColumn("_left", F.col(LABEL) - start - F.col("_step"))
+        before, left = left, rest.select("_features", LABEL, "_left").persist()
+    before.unpersist()
+    left.unpersist()
+    return start, additive_model(trees, BOOSTED["learning_rate"])
+
+
+def fit_boosted(readings: DataFrame) -> tuple[dict[str, Any], Any]:
+    """Gradient-boosted trees on uncleaned complete rows of the training split."""
+    counts, train = _tree_data(readings)
+    train = train.persist()
     try:
-        gbt = GBTRegressor(
-            featuresCol="_features", labelCol=LABEL, maxIter=BOOSTED["rounds"], stepSize=BOOSTED["learning_rate"] / 2,
-            maxDepth=BOOSTED["max_depth"], minInstancesPerNode=BOOSTED["min_leaf"],
-            subsamplingRate=BOOSTED["subsample"], seed=BOOSTED["seed"], featureSubsetStrategy="all",
-            lossType="squared", maxBins=MAX_BINS, cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10,
-        )
-        model = gbt.fit(train)
+        start, model = boost(train, BOOSTED["rounds"])
     finally:
         train.unpersist()
-    facts = {"model": "boosted", "rounds": BOOSTED["rounds"], "max_depth": BOOSTED["max_depth"],
-             "learning_rate": BOOSTED["learning_rate"], "envelope": envelope(readings), **_counts(tagged)}
+    facts = {"model": "boosted", "rounds": BOOSTED["rounds"], "max_depth": BOOSTED["max_depth"], "start": start,
+             "learning_rate": BOOSTED["learning_rate"], "envelope": envelope(readings), **counts}
     return facts, model
 
 
@@ -252,7 +290,8 @@ def predict(model: StoredModel, df: DataFrame, ts_col: str = "ts") -> DataFrame:
     m = model.mllib.copy()
     m.setFeaturesCol("_features").setPredictionCol("_p")
     out = m.transform(assemble(df))
-    return out.withColumn("_pred", F.when(complete, F.col("_p"))).select(*cols, "_pred")
+    start = F.lit(float(model.facts.get("start", 0.0)))
+    return out.withColumn("_pred", F.when(complete, start + F.col("_p"))).select(*cols, "_pred")
 
 
 def forest_leaf_table(model: StoredModel, store: ModelStore) -> DataFrame:

@@ -22,6 +22,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("firedamp-tests")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
