@@ -174,10 +174,27 @@ def _us_col() -> Column:
                             F.col("ts").cast("timestamp_ntz"))
 
 
+def _slope_variance(p: SeasonalParams) -> float:
+    """Variance of the slope that future changepoints add per unit of scaled time.
+
+    Changepoints go on at the rate of the history, each with a slope change drawn
+    from a Laplace distribution as wide as the fitted changes are on average.
+    """
+    changes = p.trend_coef[2:]
+    spread = sum(map(abs, changes)) / max(len(changes), 1)
+    return len(changes) * 2.0 * spread**2
+
+
 def add_prediction(df: DataFrame, ts_col: str, p: SeasonalParams, out: str = "_pred",
-                   trend_out: str | None = None) -> DataFrame:
+                   trend_out: str | None = None, half_out: str | None = None) -> DataFrame:
     """Add the model value in ppm at ``ts_col`` (and optionally the trend alone), using
-    the frame's predictors as regressors."""
+    the frame's predictors as regressors.
+
+    ``half_out`` adds half the width of the 95% interval. Within the history it
+    covers the noise; beyond it also the slope changes still to come. A change at
+    time s moves the trend at t by its size times t - s, and summed over all
+    times since the history's end that gives a variance growing with the cube of the horizon.
+    """
     cols = df.columns
     staged = with_time(df, ts_col, p)
     staged = staged.withColumn("_g", _dot(trend_basis(p), p.trend_coef))
@@ -185,9 +202,8 @@ def add_prediction(df: DataFrame, ts_col: str, p: SeasonalParams, out: str = "_p
     keep = [*cols, (F.col("_g") * F.col("_m") * F.lit(p.y_scale)).alias(out)]
     if trend_out:
         keep.append((F.col("_g") * F.lit(p.y_scale)).alias(trend_out))
+    if half_out:
+        ahead = F.greatest(F.lit(0.0), F.col("_st") - F.lit(1.0))
+        trend = F.lit(p.y_scale**2 * _slope_variance(p) / 3.0) * F.col("_m") ** 2 * ahead**3
+        keep.append((F.lit(INTERVAL_Z) * F.sqrt(F.lit(p.sigma**2) + trend)).alias(half_out))
     return staged.select(*keep)
-
-
-def interval_ppm(p: SeasonalParams) -> float:
-    """Half width of the 95% interval, in ppm."""
-    return INTERVAL_Z * p.sigma

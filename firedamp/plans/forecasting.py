@@ -13,7 +13,6 @@ from firedamp.functions.units import ppm_to_percent
 from firedamp.operators import forecast, health, models, profile, seasonal, series
 from firedamp.plans.modeling import current_model, store_for
 from firedamp.plans.profiling import readings
-from firedamp.schema import PPM_PER_PERCENT
 from firedamp.session import read_table, workspace
 from firedamp.sources.readings import load_readings
 from firedamp.sources.requests import distinct_orders
@@ -134,17 +133,16 @@ def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     env = profile.training_envelope(rd)
     m = current_model(spark, data_dir, "seasonal")
     p = seasonal.SeasonalParams.from_dict(m.facts["params"])
-    half = seasonal.interval_ppm(p) / PPM_PER_PERCENT
     proj = forecast.project_recursive(origins(spark, data_dir))
-    scored = seasonal.add_prediction(proj, "step_ts", p, "_v")
-    value = ppm_to_percent(F.col("_v"))
+    scored = seasonal.add_prediction(proj, "step_ts", p, "_v", half_out="_h")
+    value, half = ppm_to_percent(F.col("_v")), ppm_to_percent(F.col("_h"))
     lo, hi = forecast.ADJUSTMENTS["seasonal"]["clamp"]
     out = scored.withColumns({
         "_value": value,
         "gas_percent": F.round(F.greatest(F.lit(lo), F.least(F.lit(hi), value)), 5),
-        "lower": F.round(value - F.lit(half), 3),
-        "upper": F.round(value + F.lit(half), 3),
-        "width_percent": F.when(value == 0, F.lit(0.0)).otherwise(F.lit(100.0 * 2 * half) / value),
+        "lower": F.round(value - half, 3),
+        "upper": F.round(value + half, 3),
+        "width_percent": F.when(value == 0, F.lit(0.0)).otherwise(F.lit(200.0) * half / value),
     })
     out = health.with_reliability(out, env)
     base = rules.reliability_score(F.col("temperature_penalty"), F.col("battery_penalty"), F.col("calibration_penalty"),

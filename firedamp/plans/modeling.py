@@ -58,8 +58,13 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings cleaned for the linear model."""
-    cleaned, _ = features.prepare_training(readings(spark, data_dir))
+    """Readings cleaned for the linear model.
+
+    The outlier summary, imputation report and correction audit go to the workspace.
+    """
+    cleaned, reports = features.prepare_training(readings(spark, data_dir))
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{workspace(spark, data_dir)}/training_reports/{name}")
     return cleaned
 
 
@@ -164,57 +169,49 @@ def seasonal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- evaluation and comparison
 
 
-def _scored(spark: SparkSession, data_dir: str):
+def _scored(spark: SparkSession, data_dir: str) -> evaluate.Scores:
     loaded, errors = current_models(spark, data_dir)
-    test = models.test_rows(readings(spark, data_dir))
-    return evaluate.score_all_models(test, loaded, store_for(spark, data_dir)), test, loaded, errors
+    return evaluate.score_all_models(models.test_rows(readings(spark, data_dir)), loaded, errors)
 
 
 def score_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's prediction of every test row, or its failure."""
-    return _scored(spark, data_dir)[0]
+    return _scored(spark, data_dir).rows
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE, MAE and R² of each model on the shared test split, gas in percent."""
-    return evaluate.regression_metrics(_scored(spark, data_dir)[0])
+    return evaluate.regression_metrics(_scored(spark, data_dir).rows)
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted gas percent of every test row and model."""
-    return evaluate.predicted_vs_actual(_scored(spark, data_dir)[0])
+    return evaluate.predicted_vs_actual(_scored(spark, data_dir).rows)
 
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual (actual minus predicted gas percent) of every test row and model."""
-    return evaluate.residuals(_scored(spark, data_dir)[0])
+    return evaluate.residuals(_scored(spark, data_dir).rows)
 
 
 def residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapiro–Wilk test of each model's test residuals."""
-    return evaluate.residual_normality(_scored(spark, data_dir)[0])
+    return evaluate.residual_normality(_scored(spark, data_dir).rows)
 
 
 def model_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's test error with and without predictor-outlier rows, as a robustness score."""
-    scored, test, _, _ = _scored(spark, data_dir)
-    return evaluate.model_robustness(scored, test)
+    return evaluate.model_robustness(_scored(spark, data_dir).rows, models.test_rows(readings(spark, data_dir)))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load or fit every model, score the shared test split and compare them."""
-    scored, test, loaded, errors = _scored(spark, data_dir)
-    times = evaluate.scoring_times(test, loaded, store_for(spark, data_dir))
-    facts = spark.createDataFrame(
-        [(n, (loaded[n].facts.get("train_rows") if loaded.get(n) else None), errors.get(n)) for n in MODEL_ORDER],
-        "model string, train_rows bigint, error string")
-    # the predictions feed three aggregates; keep them while the four-row report is built
-    scored = scored.persist()
-    try:
-        rows = evaluate.model_comparison(scored, test, facts, times).collect()
-    finally:
-        scored.unpersist()
-    return spark.createDataFrame(rows, evaluate.COMPARISON_SCHEMA)
+    loaded, errors = current_models(spark, data_dir)
+    test = models.test_rows(readings(spark, data_dir))
+    scores = evaluate.score_all_models(test, loaded, errors)
+    facts = spark.createDataFrame([(n, loaded[n] and loaded[n].facts.get("train_rows"), scores.errors.get(n)) for n in MODEL_ORDER],
+                                  "model string, train_rows bigint, error string")
+    return spark.createDataFrame(evaluate.model_comparison(scores.rows, test, facts, scores.times).collect(), evaluate.COMPARISON_SCHEMA)
 
 
 def comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:

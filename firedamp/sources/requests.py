@@ -24,14 +24,21 @@ ORDER_FIELDS = [
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
-def _json_number(doc: Column, key: str) -> Column:
-    """The value under ``key`` as a double if it is a JSON number, else null.
+def _number(field: Column) -> Column:
+    """A JSON value as a double if it is a number, else null: texts of digits, booleans and nested values are no numbers."""
+    return F.when(F.schema_of_variant(field).rlike(_NUMBER_TYPES), F.try_variant_get(field, "$", "double"))
 
-    Strings holding digits, booleans, nulls and nested values are not numbers.
+
+def _object(body: Column) -> Column:
+    """The predictor fields of a body that is one JSON object, else null.
+
+    Other keys are read past, repeated ones too. The parser stops after the first
+    value; inside brackets and inside an object, any text after it is an error.
     """
-    field = F.variant_get(doc, f"$.{key}", "variant")
-    is_number = F.schema_of_variant(field).rlike(_NUMBER_TYPES)
-    return F.when(is_number, F.try_variant_get(doc, f"$.{key}", "double"))
+    fields = "struct<" + ",".join(f"{key}:variant" for key, _ in REQUEST_FIELDS) + ">"
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{fields}>")
+    nested = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), f"struct<body:{fields}>")
+    return F.when((F.size(listed) == 1) & nested["body"].isNotNull(), F.get(listed, F.lit(0)))
 
 
 def validate_requests(raw: DataFrame) -> DataFrame:
@@ -42,13 +49,9 @@ def validate_requests(raw: DataFrame) -> DataFrame:
     number; ``valid`` holds when nothing is missing. Predictors are null unless
     valid. Every input row is kept, retries and repeats included.
     """
-    doc = F.try_parse_json(F.col("body"))
-    df = raw.withColumn("_doc", doc)
-    # The parser stops after the first value; inside brackets and inside an object any text after it is an error.
-    whole = [F.try_parse_json(F.concat(F.lit(a), F.col("body"), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"b":', "}"))]
-    is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False)) & whole[0] & whole[1]
-    values = {std: _json_number(F.col("_doc"), key) for key, std in REQUEST_FIELDS}
-    missing = F.when(~is_object, F.lit("body"))
+    df = raw.withColumn("_doc", _object(F.col("body")))
+    values = {std: _number(F.col(f"_doc.{key}")) for key, std in REQUEST_FIELDS}
+    missing = F.when(F.col("_doc").isNull(), F.lit("body"))
     for key, std in REQUEST_FIELDS:
         missing = missing.when(values[std].isNull(), F.lit(key))
     df = df.select(

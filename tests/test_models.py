@@ -183,19 +183,64 @@ def test_robustness_guard_and_comparison_tables(spark):
     assert len(series) == 10
 
 
-def test_failed_model_reported_not_replaced(spark):
+def test_broken_models_cost_only_their_own_rows(spark):
+    """One model is missing, one breaks while it scores, and the seasonal one cannot place a row without a time."""
     rd = _synthetic(spark, n=200)
-    store = ModelStore(spark, tempfile.mkdtemp(prefix="firedamp-store-"))
-    lin = models.train(store, "linear", rd)
-    loaded = {"linear": lin, "forest": None, "boosted": None, "seasonal": None}
-    scored = evaluate.score_all_models(models.test_rows(rd), loaded, store)
-    failed = scored.where("status = 'failed'").collect()
-    assert sorted(r["model"] for r in failed) == ["boosted", "forest", "seasonal"]
-    assert all(r["predicted"] is None and r["reading_id"] is None for r in failed)
-    assert isinstance(lin, StoredModel)
+    test = models.test_rows(rd)
+    first = test.agg(F.min("reading_id")).first()[0]
+    test = test.withColumn("ts", F.when(F.col("reading_id") != first, F.col("ts")))
+    facts = {"intercept": 4000.0, "coefficients": [0.0] * 4, "means": dict.fromkeys(models.PREDICTORS, 0.0), "stds": dict.fromkeys(models.PREDICTORS, 1.0)}
+    params = seasonal.fit(rd.select("ts", *models.PREDICTORS, "gas_ppm"), iterations=1)
+    loaded = {"linear": StoredModel("linear", "", facts), "forest": StoredModel("forest", "", {}), "boosted": None,
+              "seasonal": StoredModel("seasonal", "", {"params": params.to_dict()})}
+    scores = evaluate.score_all_models(test, loaded, {"boosted": "ValueError: no rows"})
+    n = test.count()
+    counts = {(r["model"], r["status"]): r["count"] for r in scores.rows.groupBy("model", "status").count().collect()}
+    assert counts == {("linear", "ok"): n, ("forest", "failed"): 1, ("boosted", "failed"): 1, ("seasonal", "ok"): n - 1, ("seasonal", "no_ts"): 1}
+    assert scores.rows.where("status <> 'ok' and predicted is not null or status = 'failed' and reading_id is not null").isEmpty()
+    assert scores.errors["boosted"] == "ValueError: no rows" and sorted(scores.errors) == ["boosted", "forest"] and sorted(scores.times) == ["linear", "seasonal"]
+
+    report = spark.createDataFrame([(m, 1, scores.errors.get(m)) for m in loaded], "model string, train_rows long, error string")
+    table = {r["model"]: r for r in evaluate.model_comparison(scores.rows, test, report, scores.times).collect()}
+    assert {m: r["status"] for m, r in table.items()} == {"linear": "ok", "forest": "failed", "boosted": "failed", "seasonal": "ok"}
+    assert table["linear"]["prediction_mean"] == 0.4 and table["linear"]["error"] is None and table["forest"]["mse"] is None and table["forest"]["error"]
+
+
+def test_reports_on_hand_computed_predictions(spark):
+    rows = [("linear", i, None, a, p, "ok") for i, (a, p) in enumerate([(1.0, 1.5), (2.0, 1.0), (3.0, 3.0)])]
+    rows += [("flat", 1, None, 2.0, 2.5, "ok"), ("seasonal", 1, None, 2.0, None, "no_ts"), ("forest", None, None, None, None, "failed")]
+    scored = spark.createDataFrame(rows, evaluate.SCORED_SCHEMA)
+    found = {r["model"]: tuple(r)[1:] for r in evaluate.regression_metrics(scored).collect()}
+    assert found == {"linear": (pytest.approx(1.25 / 3), pytest.approx((1.25 / 3) ** 0.5), 0.5, 0.375, 3), "flat": (0.25, 0.5, 0.5, None, 1)}
+    pairs = {(r["model"], r["reading_id"]): (r["actual"], r["predicted"]) for r in evaluate.predicted_vs_actual(scored).collect()}
+    assert pairs == {("linear", 0): (1.0, 1.5), ("linear", 1): (2.0, 1.0), ("linear", 2): (3.0, 3.0), ("flat", 1): (2.0, 2.5)}
+    left = {(r["model"], r["reading_id"]): (r["predicted"], r["residual"]) for r in evaluate.residuals(scored).collect()}
+    assert left == {("linear", 0): (1.5, -0.5), ("linear", 1): (1.0, 1.0), ("linear", 2): (3.0, 0.0), ("flat", 1): (2.5, -0.5)}
+
+
+def test_seasonal_interval_covers_slope_changes_to_come(spark):
+    """Futures drawn from the model's own assumptions stay within the interval about as often as it says."""
+    changes = [0.4, -0.2, 0.1, 0.0, -0.3] * 5
+    p = seasonal.SeasonalParams(t0_us=0, span_us=100 * 86_400_000_000, y_scale=1000.0, changepoints=[0.8 * j / 25 for j in range(1, 26)],
+                                means=dict.fromkeys(models.PREDICTORS, 0.0), stds=dict.fromkeys(models.PREDICTORS, 1.0),
+                                trend_coef=[1.0, 0.5, *changes], mult_coef=[0.0] * 38, sigma=20.0)
+    days = [50, 100, 110, 150, 200]
+    rows = [(dt.datetime(1970, 1, 1) + dt.timedelta(days=d), 0.0, 0.0, 0.0, 0.0) for d in days]
+    frame = spark.createDataFrame(rows, "ts timestamp_ntz, temperature double, humidity double, calibration_hours double, battery double")
+    half = [r["half"] for r in seasonal.add_prediction(frame, "ts", p, half_out="half").orderBy("ts").collect()]
+    assert half[0] == half[1] == pytest.approx(1.96 * 20, rel=1e-4) and half[1] < half[2] < half[3] < half[4]
+
+    draw = np.random.default_rng(9)
+    for ahead, width in ((0.5, half[3]), (1.0, half[4])):
+        off = []
+        for n in draw.poisson(len(changes) * ahead, 20_000):
+            off.append(1000 * (draw.laplace(0, 0.2, n) * draw.uniform(0, ahead, n)).sum() + draw.normal(0, 20))
+        assert 0.93 < np.mean(np.abs(off) <= width) < 0.97
 
 
-def test_boosted_beats_the_mean_on_held_out_rows(spark):
+def test_boosted_beats_the_mean_on_held_out_rows(spark, monkeypatch):
+    assert models.BOOSTED["rounds"] == 200 and models.BOOSTED["learning_rate"] == 0.01
+    monkeypatch.setitem(models.BOOSTED, "rounds", 25)
     rd = _synthetic(spark, n=500, seed=11)
     store = ModelStore(spark, tempfile.mkdtemp(prefix="firedamp-store-"))
     boosted = models.train(store, "boosted", rd)
@@ -204,10 +249,11 @@ def test_boosted_beats_the_mean_on_held_out_rows(spark):
     train_mean = models.split_rows(rd, models.PREDICTORS + ["gas_ppm"]).where("split = 'train'").agg(
         F.avg("gas_ppm")).first()[0] / 10000
     assert boosted.facts["metrics"]["mse"] < float(((actual - train_mean) ** 2).mean())
-    assert boosted.facts["rounds"] == 200 and boosted.facts["learning_rate"] == 0.01
+    assert models.load(store, "boosted").facts["start"] == boosted.facts["start"]
     imp = models.tree_importances(boosted, store).collect()
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
     train = models.assemble(models.split_rows(rd, models.PREDICTORS + ["gas_ppm"]).where("split = 'train'"))
-    errors = boosted.mllib.evaluateEachIteration(train, "squared")
-    assert len(errors) == 200
+    above = train.select(F.col("_features").alias("features"), (F.col("gas_ppm") - boosted.facts["start"]).alias("label"))
+    errors = boosted.mllib.evaluateEachIteration(above, "squared")
+    assert len(errors) == 25 and set(boosted.mllib.treeWeights) == {0.01}
     assert all(b <= a * (1 + 1e-9) for a, b in zip(errors, errors[1:]))  # more rounds never hurt training fit

@@ -11,6 +11,7 @@ from firedamp.functions import rules
 from firedamp.operators import health
 from firedamp.plans import requests
 from firedamp.plans.reference_sql import statement
+from firedamp.sources.requests import validate_requests
 
 JOBS = ["validate_requests", "reliability", "calibration_drift", "drift_severity", "calibration_advice",
         "uncertainty_terms", "confidence_class", "uncertainty_advice", "reading_health", "sensor_health_summary"]
@@ -97,3 +98,19 @@ def test_validation_rules(spark):
     for i in (4, 5, 6, 7):
         assert got[i]["missing_field"] == "body" and not got[i]["valid"]
     assert got[2]["temperature"] is None
+
+
+def test_other_keys_may_repeat_and_hold_anything(spark):
+    # request bodies made up for the test
+    four = '"temperatura":20,"humedad":6e1,"tiempo_calibracion":24.5,"nivel_bateria":80'
+    bodies = {
+        f'{{"nota":"a","nota":"b",{four}}}': None, f'{{"x":{{"a":1,"a":[2]}},{four},"x":null}}': None, f'{{{four}}} ': None,
+        f'{{"nota":"a","nota":"b"{four}}}': "body", f'{{{four}}}}}': "body", f'{{{four}}} x': "body", f'{{{four}}},{{{four}}}': "body",
+        f'[{{{four}}}]': "body", "5": "body", "null": "body", "": "body", None: "body", f"{{{four}": "body", f'{{{four}}}],[{{"a":1}}': "body",
+        "{}": "temperatura", '{"temperatura":"20","temperatura":20}': "humedad", '{"Temperatura":20}': "temperatura", '{"temperatura":true}': "temperatura",
+    }
+    rows = [(i, None, 1, "predict", "linear", b) for i, b in enumerate(bodies)]
+    raw = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, sensor_id long, endpoint string, model string, body string")
+    found = {r["request_id"]: r for r in validate_requests(raw).collect()}
+    assert [found[i]["missing_field"] for i in range(len(bodies))] == list(bodies.values())
+    assert (found[0]["temperature"], found[0]["humidity"], found[0]["calibration_hours"], found[0]["battery"]) == (20.0, 60.0, 24.5, 80.0)
