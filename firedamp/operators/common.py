@@ -35,3 +35,13 @@ def unpivot_row(df: DataFrame, ids: Sequence[str], names: Sequence[str],
             F.struct(F.lit(n).alias(name_col), *[F.col(cols[i]).alias(f) for f, cols in fields.items()])
         )
     return df.select(*ids, F.inline(F.array(*structs)))
+
+
+# Most and fewest training rows per partition; in between, one partition per core.
+ROWS_PER_PARTITION = (1_000_000, 25_000)
+
+
+def dealt(df: DataFrame, rows: int) -> DataFrame:
+    """Rows spread evenly over enough partitions for the cluster and for memory, for jobs that pass over them many times."""
+    least, most = (-(-rows // n) for n in ROWS_PER_PARTITION)
+    return df.repartition(max(least, min(most, df.sparkSession.sparkContext.defaultParallelism), 1))

@@ -59,6 +59,12 @@ def holdout_split(df: DataFrame, seed: int = 42, test_share: float = 0.2) -> Dat
     )
 
 
+def clean_for_training(readings: DataFrame, columns: Sequence[str] = CLEANING_COLUMNS, threshold: float = 3.0) -> tuple[DataFrame, DataFrame]:
+    """Readings with missing values replaced by medians, and those with z-score outliers replaced as well."""
+    imputed = quality.impute(readings, "median", columns)
+    return imputed, quality.correct_outliers(imputed, "median", columns, threshold)
+
+
 def prepare_training(readings: DataFrame, columns: Sequence[str] = CLEANING_COLUMNS,
                      threshold: float = 3.0) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Clean readings for the linear model: median imputation, then median replacement
@@ -68,8 +74,7 @@ def prepare_training(readings: DataFrame, columns: Sequence[str] = CLEANING_COLU
     input, imputation report and correction audit.
     """
     columns = list(columns)
-    imputed = quality.impute(readings, "median", columns)
-    cleaned = quality.correct_outliers(imputed, "median", columns, threshold)
+    imputed, cleaned = clean_for_training(readings, columns, threshold)
     reports = {
         "outliers": quality.outlier_summary(readings, columns, threshold),
         "imputation": quality.imputation_report(readings, imputed, "median", columns),

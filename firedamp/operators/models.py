@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from firedamp.functions.units import ppm_to_percent
 from firedamp.operators import features, quality, seasonal
+from firedamp.operators.common import dealt
 from firedamp.operators.store import ModelStore, StoredModel
 from firedamp.schema import LABEL, MODEL_ORDER, PREDICTORS
 from firedamp.session import checkpoint_lineage
@@ -41,8 +42,6 @@ from firedamp.session import checkpoint_lineage
 FOREST = {"trees": 100, "max_depth": 10, "min_leaf": 2, "seed": 42}
 BOOSTED = {"rounds": 200, "max_depth": 5, "min_leaf": 3, "learning_rate": 0.01, "subsample": 0.8, "seed": 42}
 MAX_BINS = 32
-# Most and fewest training rows per partition; in between, one partition per core.
-ROWS_PER_PARTITION = (1_000_000, 25_000)
 FRESH_EVERY = 10
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
@@ -108,7 +107,7 @@ def _test_metrics(scored_test: DataFrame) -> dict[str, float | None]:
 
 def fit_linear(readings: DataFrame) -> tuple[dict[str, Any], Any]:
     """Least squares of gas on standardised predictors over cleaned training rows."""
-    cleaned, _ = features.prepare_training(readings)
+    cleaned = features.clean_for_training(readings.select("reading_id", *PREDICTORS, LABEL))[1]
     # cleaning runs several exact-quantile passes; materialise it once in the shared folder
     cleaned = checkpoint_lineage(cleaned)
     try:
@@ -148,12 +147,10 @@ def linear_expr(facts: dict[str, Any]) -> Column:
 
 
 def _tree_data(readings: DataFrame) -> tuple[dict[str, int], DataFrame]:
-    """Split sizes, and the training rows dealt evenly over enough partitions for the cluster and for memory."""
+    """Split sizes, and the training rows dealt evenly over partitions."""
     tagged = split_rows(readings.select("reading_id", *PREDICTORS, LABEL), PREDICTORS + [LABEL])
     counts = _counts(tagged)
-    least, most = (-(-counts["train_rows"] // n) for n in ROWS_PER_PARTITION)
-    parts = max(least, min(most, readings.sparkSession.sparkContext.defaultParallelism), 1)
-    return counts, assemble(tagged.where(F.col("split") == "train")).select("_features", LABEL).repartition(parts)
+    return counts, dealt(assemble(tagged.where(F.col("split") == "train")).select("_features", LABEL), counts["train_rows"])
 
 
 def fit_forest(readings: DataFrame) -> tuple[dict[str, Any], Any]:

@@ -18,11 +18,12 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firedamp.operators.common import dealt
 from firedamp.schema import LABEL, PREDICTORS
 
 # Seasons: name, period in days, Fourier order.
@@ -107,27 +108,20 @@ def _dot(cols: list[Column], coef: list[float]) -> Column:
     return total
 
 
-def _solve(df: DataFrame, cols: list[Column], priors: list[float], target: Column, reg: float) -> list[float]:
-    """Ridge least squares without intercept; column j penalised by 1/prior_j²."""
-    names = [f"_x{j}" for j in range(len(cols))]
-    data = df.select(*[(c * F.lit(float(pr))).alias(n) for c, pr, n in zip(cols, priors, names)],
-                     target.alias("_y"))
-    vec = VectorAssembler(inputCols=names, outputCol="_features").transform(data)
+def _solve(df: DataFrame, basis: list[Column], priors: list[float], target: Column, reg: float, times: Column | None = None) -> list[float]:
+    """Ridge least squares without intercept, each basis value multiplied by ``times``; column j penalised by 1/prior_j²."""
+    scaled = [c * F.lit(float(pr)) if times is None else c * F.lit(float(pr)) * times for c, pr in zip(basis, priors)]
     lr = LinearRegression(featuresCol="_features", labelCol="_y", solver="normal", fitIntercept=False,
                           standardization=False, regParam=reg, elasticNetParam=0.0)
-    model = lr.fit(vec)
+    model = lr.fit(df.select(array_to_vector(F.array(*scaled)).alias("_features"), target.alias("_y")))
     return [float(b) * float(pr) for b, pr in zip(model.coefficients.toArray(), priors)]
 
 
-def _named_dot(names: list[str], coef: list[float]) -> Column:
-    return _dot([F.col(n) for n in names], coef)
-
-
 def fit(train: DataFrame, iterations: int = 2) -> SeasonalParams:
     """Fit on rows with ``ts``, the four predictors and gas all present.
 
-    Basis columns are projected once by name, so each solve multiplies short
-    column references instead of repeating long basis expressions.
+    Only time, predictors and gas are kept in memory, 7 numbers a row; each pass
+    computes the basis from them.
     """
     stats = train.agg(
         F.min(_us_col()).alias("t0"), F.max(_us_col()).alias("t1"), F.max(F.abs(F.col(LABEL))).alias("ymax"),
@@ -145,25 +139,21 @@ def fit(train: DataFrame, iterations: int = 2) -> SeasonalParams:
     )
     n = float(stats["n"])
     tb, mb = trend_basis(p), mult_basis(p)
-    tn, mn = [f"_tb{j}" for j in range(len(tb))], [f"_mb{j}" for j in range(len(mb))]
-    data = with_time(train, "ts", p).select(*[c.alias(a) for c, a in zip(tb, tn)], *[c.alias(a) for c, a in zip(mb, mn)],
-                        (F.col(LABEL) / F.lit(p.y_scale)).alias("_ys")).persist()
+    y, g, m = F.col("_ys"), F.col("_g"), F.col("_m")
+    data = with_time(train, "ts", p).select("_sd", "_st", *PREDICTORS, (F.col(LABEL) / F.lit(p.y_scale)).alias("_ys"))
+    data = dealt(data, stats["n"]).persist()
     try:
-        y = F.col("_ys")
         # start: trend alone, weakly penalised, to size the noise
-        trend = _solve(data, [F.col(a) for a in tn], trend_priors(p), y, 1e-6 / n)
-        resid = data.select(((y - _named_dot(tn, trend)) ** 2).alias("r")).agg(F.avg("r")).first()[0] or 1e-6
+        trend = _solve(data, tb, trend_priors(p), y, 1e-6 / n)
+        resid = data.select(((y - _dot(tb, trend)) ** 2).alias("r")).agg(F.avg("r")).first()[0] or 1e-6
         reg = max(resid, 1e-12) / n
         mult = [0.0] * len(mb)
         for _ in range(iterations):
-            staged = data.withColumn("_g", _named_dot(tn, trend))
-            mult = _solve(staged, [F.col("_g") * F.col(a) for a in mn], mult_priors(p), y - F.col("_g"), reg)
-            staged = data.withColumn("_m", F.lit(1.0) + _named_dot(mn, mult))
-            trend = _solve(staged, [F.col(a) * F.col("_m") for a in tn], trend_priors(p), y, reg)
+            mult = _solve(data.withColumn("_g", _dot(tb, trend)), mb, mult_priors(p), y - g, reg, times=g)
+            trend = _solve(data.withColumn("_m", F.lit(1.0) + _dot(mb, mult)), tb, trend_priors(p), y, reg, times=m)
         p.trend_coef, p.mult_coef = trend, mult
-        staged = data.withColumn("_g", _named_dot(tn, trend)).withColumn("_m", F.lit(1.0) + _named_dot(mn, mult))
-        mse = staged.select(((y - F.col("_g") * F.col("_m")) ** 2).alias("r")).agg(F.avg("r")).first()[0]
-        p.sigma = math.sqrt(mse) * p.y_scale
+        staged = data.withColumn("_g", _dot(tb, trend)).withColumn("_m", F.lit(1.0) + _dot(mb, mult))
+        p.sigma = math.sqrt(staged.agg(F.avg((y - g * m) ** 2)).first()[0]) * p.y_scale
     finally:
         data.unpersist()
     return p
