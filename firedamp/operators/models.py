@@ -96,9 +96,9 @@ def _test_metrics(scored_test: DataFrame) -> dict[str, float | None]:
         F.sum((a - p) ** 2).alias("sse"), F.var_pop(a).alias("vp"), F.count(F.lit(1)).alias("n"),
     ).first()
     if not row["n"]:
-        return {"mse": None, "rmse": None, "mae": None, "r2": None}
+        return {"test_rows": 0, "mse": None, "rmse": None, "mae": None, "r2": None}
     sst = (row["vp"] or 0.0) * row["n"]
-    return {"mse": row["mse"], "rmse": math.sqrt(row["mse"]), "mae": row["mae"],
+    return {"test_rows": row["n"], "mse": row["mse"], "rmse": math.sqrt(row["mse"]), "mae": row["mae"],
             "r2": (1.0 - row["sse"] / sst) if sst > 0 else None}
 
 

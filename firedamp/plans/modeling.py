@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firedamp.operators import evaluate, features, models, profile, scoring, seasonal
+from firedamp.functions.units import ppm_to_percent
+from firedamp.operators import evaluate, features, models, nearest, profile, scoring, seasonal
 from firedamp.operators.store import ModelStore, StoredModel
 from firedamp.plans.profiling import readings
 from firedamp.plans.requests import validated
 from firedamp.schema import MODEL_ORDER, PPM_PER_PERCENT, PREDICTORS
 from firedamp.session import workspace
+from firedamp.sources.readings import load_readings
 from firedamp.sources.requests import rejected_requests, valid_requests
 
 
@@ -232,7 +234,7 @@ def stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "model",
         *[F.get_json_object(f, f"$.metrics.{k}").cast("double").alias(k) for k in ("mse", "rmse", "mae", "r2")],
         F.get_json_object(f, "$.train_rows").cast("bigint").alias("train_rows"),
-        F.get_json_object(f, "$.test_rows").cast("bigint").alias("test_rows"),
+        F.coalesce(F.get_json_object(f, "$.metrics.test_rows"), F.get_json_object(f, "$.test_rows")).cast("bigint").alias("test_rows"),
         F.to_timestamp_ntz(F.get_json_object(f, "$.trained_at")).alias("trained_at"),
     )
 
@@ -285,6 +287,26 @@ def score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _envelope(spark, data_dir))
 
 
+def served_accuracy(spark: SparkSession, data_dir: str, within_minutes: float = 60.0) -> DataFrame:
+    """Each answered prediction request beside the gas its sensor measured nearest to its arrival.
+
+    Log lines of one request and arrival count once. A summary per model goes to the workspace.
+    """
+    loaded, _ = current_models(spark, data_dir)
+    asked = validated(spark, data_dir).where("sensor_id is not null").dropDuplicates(["request_id", "received_at"])
+    answers = scoring.answer_predict(asked, loaded, store_for(spark, data_dir), _envelope(spark, data_dir), ["sensor_id"])
+    later = load_readings(spark, f"{data_dir.rstrip('/')}/later_readings.parquet")
+    keep = ["request_id", "received_at", "sensor_id", "model", "predicted"]
+    found = nearest.nearest_reading(answers, readings(spark, data_dir).unionByName(later), "received_at", 60.0 * within_minutes, keep)
+    actual = ppm_to_percent(F.col("gas_ppm"))
+    root = f"{workspace(spark, data_dir)}/served"
+    found.select(*keep, "reading_id", "gap_seconds", actual.alias("actual"), (actual - F.col("predicted")).alias("error")).write.mode("overwrite").parquet(f"{root}/requests")
+    compared = spark.read.parquet(f"{root}/requests")
+    compared.groupBy("model").agg(F.count("error").alias("compared"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_absolute_error")).write.mode(
+        "overwrite").parquet(f"{root}/summary")
+    return compared
+
+
 def write_rejected(spark: SparkSession, data_dir: str, endpoint: str) -> str:
     """Write the endpoint's invalid requests, with their missing field, to the workspace."""
     path = f"{workspace(spark, data_dir)}/rejected/{endpoint}"
