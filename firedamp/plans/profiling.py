@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firedamp.operators import profile
+from firedamp.operators import profile, shift
 from firedamp.sources.readings import load_readings as _load
 
 
@@ -105,3 +105,8 @@ def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift line of every sensor."""
     return profile.sensor_degradation_trend(readings(spark, data_dir))
+
+
+def data_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the readings that came later differ from those the models learned from."""
+    return shift.data_shift(readings(spark, data_dir), _load(spark, f"{data_dir.rstrip('/')}/later_readings.parquet"))

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["gas_readings", "upload_batches", "scoring_requests", "forecast_orders"]
+TABLES = ["gas_readings", "upload_batches", "scoring_requests", "forecast_orders", "later_readings"]
 
 
 def data_root() -> str:
