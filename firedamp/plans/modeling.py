@@ -216,6 +216,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(evaluate.model_comparison(scores.rows, test, facts, scores.times).collect(), evaluate.COMPARISON_SCHEMA)
 
 
+def predictor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model's mean prediction changes with one predictor while all else stays as measured."""
+    return evaluate.predictor_effects(readings(spark, data_dir), current_models(spark, data_dir)[0])
+
+
 def comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart-ready rows of the model comparison."""
     return evaluate.comparison_series(model_comparison(spark, data_dir))

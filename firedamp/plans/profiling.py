@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firedamp.operators import profile, shift
+from firedamp.operators import offsets, profile, shift
 from firedamp.sources.readings import load_readings as _load
 
 
@@ -110,3 +110,8 @@ def sensor_degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the readings that came later differ from those the models learned from."""
     return shift.data_shift(readings(spark, data_dir), _load(spark, f"{data_dir.rstrip('/')}/later_readings.parquet"))
+
+
+def sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor reads above or below the fleet under equal conditions."""
+    return offsets.sensor_offsets(readings(spark, data_dir))

@@ -218,6 +218,23 @@ def test_reports_on_hand_computed_predictions(spark):
     assert left == {("linear", 0): (1.5, -0.5), ("linear", 1): (1.0, 1.0), ("linear", 2): (3.0, 0.0), ("flat", 1): (2.5, -0.5)}
 
 
+def test_effects_follow_the_model_and_broken_ones_have_none(spark):
+    rd = _synthetic(spark, n=120).unionByName(_synthetic(spark, n=1).withColumn("battery", F.lit(None).cast("double")))
+    facts = {"intercept": 4000.0, "coefficients": [100.0, 0.0, -2.0, 5.0], "means": dict.fromkeys(models.PREDICTORS, 1.0), "stds": dict.fromkeys(models.PREDICTORS, 2.0)}
+    loaded = {"linear": StoredModel("linear", "", facts), "forest": StoredModel("forest", "", {})}
+    rows = evaluate.predictor_effects(rd, loaded).collect()
+    used = rd.dropna(subset=["battery"]).toPandas()[models.PREDICTORS].to_numpy()
+    assert len(rows) == 4 * 4 * 5 and {r["rows"] for r in rows} == {120}
+    for r in rows:
+        i = models.PREDICTORS.index(r["predictor"])
+        assert r["value"] == pytest.approx(np.percentile(used[:, i], r["percentile"]))
+        moved = used.copy()
+        moved[:, i] = r["value"]
+        want = (4000 + ((moved - 1) / 2) @ facts["coefficients"]).mean() / 10000
+        assert r["gas_percent"] == (pytest.approx(want) if r["model"] == "linear" else None)
+    assert {(r["value"], r["gas_percent"], r["rows"]) for r in evaluate.predictor_effects(rd.where("false"), loaded).collect()} == {(None, None, 0)}
+
+
 def test_seasonal_interval_covers_slope_changes_to_come(spark):
     """Futures drawn from the model's own assumptions stay within the interval about as often as it says."""
     changes = [0.4, -0.2, 0.1, 0.0, -0.3] * 5
