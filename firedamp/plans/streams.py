@@ -29,11 +29,12 @@ def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 
 def readings_source(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/gas_readings*.parquet"
+    """The readings table as a pattern, since a stream takes no single file; it matches that table only."""
+    return f"{data_dir.rstrip('/')}/gas_readings.parque[t]"
 
 
 def requests_source(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/scoring_requests*.parquet"
+    return f"{data_dir.rstrip('/')}/scoring_requests.parque[t]"
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -50,6 +51,13 @@ def stream_latest_reading(spark: SparkSession, data_dir: str, source: str | None
     return jobs.latest_table(spark, out)
 
 
+def stream_hourly_gas(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Hourly gas of every sensor, kept up to date as readings arrive, late and repeated ones included."""
+    out, ckpt = _paths(spark, data_dir, "hourly_gas")
+    jobs.hourly_readings(spark, source or readings_source(data_dir), out, ckpt)
+    return jobs.hourly_table(spark, out)
+
+
 def stream_reading_health(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Drift, uncertainty and reliability grades of readings as they arrive."""
     out, ckpt = _paths(spark, data_dir, "reading_health")
