@@ -6,11 +6,14 @@ import hashlib
 import os
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.firedamp.storeDir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,12 +66,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+@contextmanager
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Queries planned inside give up their shuffle files as soon as they end.
+
+    Without it the files stay until the driver collects garbage, so a job of many
+    steps holds the shuffles of all of them on disk at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def checkpoint_lineage(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint into the session's checkpoint folder.
 
     Used where a plan reads the same intermediate result twice or an iterative
     job would otherwise grow its plan without bound. Reliable checkpoints
-    survive executor loss.
+    survive executor loss. Nothing reads the shuffles behind one again, so they are removed.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffle_cleanup(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
