@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from firedamp.session import shared_dir
+from firedamp.session import shared_dir, shuffle_cleanup
 
 
 def written(rows: DataFrame) -> DataFrame:
@@ -16,5 +16,6 @@ def written(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_dir(spark)}/firedamp/tables/{uuid.uuid4().hex}"
-    rows.write.option("compression", "zstd").parquet(path)
+    with shuffle_cleanup(spark):
+        rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
