@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -22,7 +23,7 @@ from firedamp.session import read_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL | re.IGNORECASE)
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^<>])*+)>|<[!?/][^>]*>""", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
@@ -36,6 +37,7 @@ UNWANTED = re.compile(
 THREAD = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 #: Blocks whose points go to the element around them.
 LINES = frozenset("p li h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Parts of an article that are wanted however short they are.
 PARTS = frozenset("h1 h2 h3 h4 h5 h6 hgroup ul ol dl blockquote table pre figure section".split())
 #: Opening one of these closes an open element of the same set, up to the list or table around it.
@@ -54,12 +56,22 @@ class Element:
     size: int = 0
     linked: int = 0
     prose: int = 0
+    chosen: bool = False
 
 
-def parse(page: str) -> Element:
-    """Tree of a page; scripts, styles and comments are left out, missing end tags are supplied."""
-    root = at = Element("html", None)
-    elements = [root]
+def parse(page: str) -> list[Element]:
+    """Elements of a page, outer ones first; scripts, styles and comments are left out, missing end tags are supplied."""
+    at = Element("html", None)
+    elements, open_ = [at], Counter({"html": 1})
+
+    def leave(to: Element) -> Element:
+        """Close all open elements up to this one, too."""
+        inner = at
+        while inner is not to.parent:
+            open_[inner.name] -= 1
+            inner = inner.parent
+        return to.parent
+
     end = 0
     for found in TOKEN.finditer(page):
         if found.start() > end:
@@ -69,17 +81,20 @@ def parse(page: str) -> Element:
         if not name:
             continue
         if found[2]:
-            to = at
-            while to is not None and to.name != name:
-                to = to.parent
-            if to is not None and to.parent is not None and not (name in INLINE and _crosses(at, to)):
-                at = to.parent
+            if open_[name]:
+                to = at
+                while to.name != name:
+                    to = to.parent
+                if to.parent is not None and not (name in INLINE and _crosses(at, to)):
+                    at = leave(to)
             continue
         if name in VOID:
             at.parts.append(" ")
             continue
         if name not in INLINE:
-            at = _close(at, CLOSES.get(name, {"p"}))
+            ended = CLOSES.get(name, {"p"})
+            to = _nearest(at, ended) if any(open_[x] for x in ended) else None
+            at = leave(to) if to is not None else at
         names = " ".join("".join(m) for m in NAMES.findall(found[4])) if found[4] else ""
         child = Element(name, at, name in OUTSIDE or bool(names and name not in ("html", "body", "article", "main") and UNWANTED.search(names)),
                         bool(THREAD.search(names)))
@@ -87,10 +102,12 @@ def parse(page: str) -> Element:
         at.parts.append(child)
         if not found[4].endswith("/"):
             at = child
+            open_[name] += 1
     if end < len(page):
         at.parts.append(page[end:])
     _want_wrappers(elements)
-    return root
+    _want_titles(elements)
+    return elements
 
 
 def _want_wrappers(elements: list[Element]) -> None:
@@ -122,6 +139,19 @@ def _want_wrappers(elements: list[Element]) -> None:
             e.unwanted = False
 
 
+def _want_titles(elements: list[Element]) -> None:
+    """Clear the mark of an article's own header that holds a heading, and of that heading."""
+    within: set[int] = set()
+    for e in elements:
+        if id(e.parent) in within and e.unwanted and e.name == "header" and any(isinstance(x, Element) and x.name in HEADINGS for x in e.parts):
+            e.unwanted = False
+            for x in e.parts:
+                if isinstance(x, Element) and x.name in HEADINGS:
+                    x.unwanted = False
+        if not e.unwanted and (e.name in ("article", "main") or id(e.parent) in within):
+            within.add(id(e))
+
+
 def _crosses(at: Element, to: Element) -> bool:
     """Whether closing an inline element would close a block inside it too."""
     while at is not to:
@@ -131,14 +161,13 @@ def _crosses(at: Element, to: Element) -> bool:
     return False
 
 
-def _close(at: Element, names: set[str]) -> Element:
-    """Leave the nearest open element of these names, if no fence stands between."""
-    to = at
-    while to is not None and to.name not in names:
-        if to.name in FENCE:
-            return at
-        to = to.parent
-    return to.parent if to is not None and to.parent is not None else at
+def _nearest(at: Element, names: set[str]) -> Element | None:
+    """The nearest open element of these names, if no fence stands between."""
+    while at is not None and at.name not in names:
+        if at.name in FENCE:
+            return None
+        at = at.parent
+    return at if at is not None and at.parent is not None else None
 
 
 def blocks(top: Element) -> list[tuple[Element, str, int]]:
@@ -181,28 +210,25 @@ def main_text(page: str | None) -> str:
     """The article of one page: its blocks joined by one space; empty for null and empty pages."""
     if not page:
         return ""
-    found = blocks(parse(page))
-    scored: dict[int, Element] = {}
+    elements = parse(page)
+    found = blocks(elements[0])
     for owner, text, linked in found:
-        points = min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
-        element, far = owner, 1.0
-        if owner.name in LINES:
-            owner.size += len(text)
-            owner.linked += linked
-            element = owner.parent
-        while element is not None:
-            element.points += points / far
-            element.size += len(text)
-            element.linked += linked
-            scored[id(element)] = element
-            element, far = element.parent, far * 2
-    if not scored:
+        owner.size += len(text)
+        owner.linked += linked
+        scored = owner.parent if owner.name in LINES else owner
+        scored.points += min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
+    for e in reversed(elements):
+        if e.parent is not None:
+            e.parent.points += e.points / 2
+            e.parent.size += e.size
+            e.parent.linked += e.linked
+    if not found:
         return ""
 
     def worth(e: Element) -> float:
         return e.points * (1 - e.linked / e.size)
 
-    best = max(scored.values(), key=worth)
+    best = max((e for e in elements if e.points), key=worth)
     # An article that is split into sections is wanted as a whole.
     outer = best
     while outer is not None and outer.name not in ("article", "main"):
@@ -218,12 +244,9 @@ def main_text(page: str | None) -> str:
             chosen |= {id(e) for e in beside if (e.name in PARTS and 2 * e.linked < e.size) or worth(e) >= max(3, 0.2 * worth(best))}
             inner, around = around, around.parent
 
-    def inside(element: Element | None) -> bool:
-        while element is not None and id(element) not in chosen:
-            element = element.parent
-        return element is not None
-
-    return " ".join(text for owner, text, _ in found if inside(owner))
+    for e in elements:
+        e.chosen = id(e) in chosen or (e.parent is not None and e.parent.chosen)
+    return " ".join(text for owner, text, _ in found if owner.chosen)
 
 
 def extract_pages(pages: DataFrame, page: str = "html") -> DataFrame:
