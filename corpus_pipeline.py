@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firedamp.llm.contamination import contamination
@@ -21,11 +21,22 @@ from firedamp.llm.perplexity import quality_rules
 from firedamp.session import read_table, workspace
 
 
+def _aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage works on, and all others in one, so that no name clashes with the stage's own."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used], F.lit(0).alias("_")).alias("rest"))
+
+
+def _back(docs: DataFrame, *used: str) -> list[Column]:
+    """The original columns of rows that were set aside."""
+    return [F.col(c) if c in used else F.col("rest").getField(c).alias(c) for c in docs.columns]
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the repetition rules and lie in their language's perplexity band."""
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    used = ("doc_id", "text", "lang")
+    rows = _aside(docs, *used).withColumn("row", F.xxhash64("doc_id", "text"))
     rejected = quality_rules(rows, keep=("row",)).where("not kept").select("row").distinct()
-    return rows.join(rejected, "row", "left_anti").select(docs.columns)
+    return rows.join(rejected, "row", "left_anti").select(_back(docs, *used))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,17 +47,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not consist of benchmark passages to a twentieth or more."""
-    return contamination(docs, read_table(spark, data_dir, "benchmark")).where("not contaminated").select(docs.columns)
+    used = ("doc_id", "text")
+    return contamination(_aside(docs, *used), read_table(spark, data_dir, "benchmark")).where("not contaminated").select(_back(docs, *used))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
-    return redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    clean = redact(_aside(docs, "text")).select(_back(docs, "text"))
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mixture: output shard, the documents' columns and the words taken."""
-    return mix_sources(docs)
+    """The training mixture: output shard, the documents' columns and the words taken.
+
+    The two added columns are called ``mix_shard`` and ``mix_words`` where the documents have columns ``shard`` or ``n_words``.
+    """
+    used = ("doc_id", "text", "source")
+    shard, words = ("mix_shard", "mix_words") if {"shard", "n_words"} & set(docs.columns) else ("shard", "n_words")
+    return mix_sources(_aside(docs, *used)).select(F.col("shard").alias(shard), *_back(docs, *used), F.col("n_words").alias(words))
 
 
 STAGES = [
