@@ -65,17 +65,24 @@ def window_entropy(candidate: Column) -> Column:
     def changed(counts: Column, at: Column, by: int) -> Column:
         return F.concat(F.slice(counts, F.lit(1), at - 1), F.array((F.get(counts, at - 1) + by).cast("int")), F.slice(counts, at + 1, F.lit(128)))
 
+    def moved(counts: Column, came: Column, went: Column) -> Column:
+        low, high = F.least(came, went), F.greatest(came, went)
+        one = lambda at: F.array((F.get(counts, at - 1) + F.when(at == came, 1).otherwise(-1)).cast("int"))
+        return F.concat(F.slice(counts, F.lit(1), low - 1), one(low), F.slice(counts, low + 1, high - low - 1), one(high), F.slice(counts, high + 1, F.lit(128)))
+
     def walk(codes: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
-            came, went = F.get(codes, i), F.get(codes, i - WINDOW)
-            left = F.when(i >= WINDOW, changed(state["counts"], went, -1)).otherwise(state["counts"])
-            out = F.when(i >= WINDOW, _with(F.get(state["counts"], went - 1), lambda n: _term(n) - _term(n - 1))).otherwise(0.0)
-            return _with(left, lambda counts: _with(F.get(counts, came - 1), lambda n: _with(state["total"] - out + _term(n + 1) - _term(n), lambda total: F.struct(
-                changed(counts, came, 1).alias("counts"), total.alias("total"),
-                F.when(i >= WINDOW - 1, F.greatest(state["best"], F.log2(F.lit(float(WINDOW))) - total / WINDOW)).otherwise(0.0).alias("best")))))
-
-        start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda s: s["best"])
+            came, went, full = F.get(codes, i), F.get(codes, i - WINDOW), i >= WINDOW
+            n_went = F.get(state["counts"], went - 1)
+            n_came = F.get(state["counts"], came - 1) - F.when(full & (came == went), 1).otherwise(0)
+            total = state["total"] - F.when(full, _term(n_went) - _term(n_went - 1)).otherwise(0.0) + _term(n_came + 1) - _term(n_came)
+            least = F.when(i >= WINDOW - 1, F.least(state["least"], total)).otherwise(state["least"])
+            # Where the same character comes and goes, the counts stay as they are.
+            counts = F.when(full & (came == went), state["counts"]).when(full, moved(state["counts"], came, went)).otherwise(changed(state["counts"], came, 1))
+            return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+
+        start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda s: F.log2(F.lit(float(WINDOW))) - s["least"] / WINDOW)
 
     return _with(F.transform(F.split(candidate, ""), F.ascii), walk)
 
