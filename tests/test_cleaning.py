@@ -129,15 +129,15 @@ def test_audit_agrees_with_correction(spark, small_dir):
             assert row[0] == pytest.approx(r["corrected"])
 
 
-@pytest.mark.parametrize("fill", [series.fill_forward])
+@pytest.mark.parametrize("fill", [series.fill_forward, series.fill_backward])
 def test_cutting_a_long_series_does_not_shuffle_all_rows_again(spark, fill):
-    rows = _series(spark, [1.0, None] * 20)
+    rows = _series(spark, [1.0, *[None, 2.0, None] * 13, 1.0])
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast by themselves
     try:
         plan = series.blocks(rows, rows_per_block=9)._jdf.queryExecution().executedPlan().toString()
         filled = fill(rows, ["temperature"], rows_per_block=9)
         assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
-        assert filled.where("temperature is null").count() == 0 and filled.count() == 40
+        assert filled.where("temperature is null").count() == 0 and filled.count() == 41
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
