@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firedamp.llm.textbytes import TextSlice, map_texts, mix, repeated, span_hashes, word_spans
-from firedamp.session import checkpoint_lineage, read_table
+from firedamp.session import checkpoint_lineage, free_shuffles, read_table
 
 SHINGLE, SIMILAR = 5, 75
 BANDS, ROWS = 32, 4
@@ -162,6 +162,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     classes = signed.where("n > 0 and doc_id is not null").groupBy(*alike).agg(F.min("doc_id").alias("class"))
     members = checkpoint_lineage(signed.where("n > 0 and doc_id is not null").join(classes, alike).select("doc_id", "class").distinct())
     heads = checkpoint_lineage(signed.join(classes, [*alike]).where("doc_id = class").select("doc_id", "n", "bits", "bands").dropDuplicates(["doc_id", "n"]))
+    free_shuffles(docs.sparkSession)
 
     rows = heads.select("doc_id", F.explode("bands").alias("bucket"))
     lead = rows.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("bucket", "doc_id")).alias("lead"), F.count("*").alias("size")).where("size > 1")
@@ -169,18 +170,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     pairs = shared.where("doc_id != lead").select(F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).distinct()
     rated = _rate(pairs, heads, SHORT)
     best = checkpoint_lineage(rated.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"))
+    free_shuffles(docs.sparkSession)
     links = checkpoint_lineage(_confirm(best, docs, doc_id, text))
+    free_shuffles(docs.sparkSession)
     groups = checkpoint_lineage(components(links))
 
     tried = best
     for likeliest in (LIKELIEST, None):
         tiles = _tiles(shared.select("bucket", "doc_id"), groups).join(heads, "doc_id")
         fresh = checkpoint_lineage(_across(tiles, likeliest).join(tried, ["a", "b"], "left_anti"))
+        free_shuffles(docs.sparkSession)
         links = checkpoint_lineage(links.unionAll(_confirm(fresh, docs, doc_id, text)))
+        free_shuffles(docs.sparkSession)
         tried = tried.unionAll(fresh)
         if likeliest:
             groups = checkpoint_lineage(components(links))
-    groups = components(links.unionAll(members.select(F.col("class").alias("a"), F.col("doc_id").alias("b"))))
+    groups = checkpoint_lineage(components(links.unionAll(members.select(F.col("class").alias("a"), F.col("doc_id").alias("b")))))
+    free_shuffles(docs.sparkSession)
     return (signed.select("doc_id", F.col("n").alias("n_shingles")).join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
