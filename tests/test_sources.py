@@ -38,3 +38,11 @@ def test_timestamp_rules(spark):
 def test_raw_schema_is_declared(spark, small_dir):
     df = spark.read.schema(RAW_SCHEMA).parquet(os.path.join(small_dir, "gas_readings.parquet"))
     assert [f.name for f in df.schema] == [f.name for f in RAW_SCHEMA]
+
+
+def test_fast_parse_accepts_only_the_format(spark):
+    """Texts that a plain cast would take but the format does not stay null; the format itself is never parsed twice."""
+    rows = [("2024-2-9", "3:4:5"), ("2024-01-02", "03:04:05.5"), ("2024-01-02", "03:04:05Z"), ("2024-01-02", "24:00:00"), ("2024-02-29", "23:59:59")]
+    df = spark.createDataFrame(rows, "fecha string, hora string").select(parse_ts(F.col("fecha"), F.col("hora")).alias("ts"))
+    assert [r["ts"] and r["ts"].isoformat() for r in df.collect()] == [None] * 4 + ["2024-02-29T23:59:59"]
+    assert "gettimestamp" not in df._jdf.queryExecution().optimizedPlan().toString().lower()
