@@ -81,3 +81,22 @@ def test_few_values_are_cut_between_each_two(spark):
     cuts = trees.cut_points(rd)
     assert cuts[models.PREDICTORS.index("battery")] == [7.5, 15.0, 25.0]
     assert len(cuts[models.PREDICTORS.index("temperature")]) == 31
+
+
+@pytest.mark.parametrize("rows", [50, 400_000])
+def test_both_ways_to_grow_give_the_same_tree(rows):
+    draw = np.random.default_rng(3)
+    cell = np.sort(draw.integers(0, trees.CELLS, rows))
+    label = (cell >> 15) * 3.0 + (cell & 31) + draw.normal(0, 5, rows)
+    cells, begins = np.unique(cell, return_index=True)
+    sums = np.stack([np.add.reduceat(v, begins) for v in (np.ones(rows), label, label**2)])
+    cuts = [[k + 0.5 for k in range(trees.BINS - 1)]] * 4
+    one, other = (way(cells, sums, cuts, 6, 3) for way in (trees.grow, trees.grow_in_grid))
+    assert [(n[0], *n[6:]) for n in one] == [(n[0], *n[6:]) for n in other] and len(one) > 5
+    for a, b in zip(one, other, strict=True):
+        assert [*a[1:3], *a[3], *a[4:6]] == pytest.approx([*b[1:3], *b[3], *b[4:6]])
+
+
+def test_rows_without_a_prediction_are_left_out_of_the_errors(spark):
+    scored = spark.createDataFrame([(10000.0, 20000.0), (30000.0, 30000.0), (90000.0, None)], "gas_ppm double, _pred double")
+    assert models._test_metrics(scored) == pytest.approx({"test_rows": 2, "mse": 0.5, "rmse": 0.5**0.5, "mae": 0.5, "r2": 0.5})
